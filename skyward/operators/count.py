@@ -31,9 +31,10 @@ from skyward.operators.cells import bit_width, dyadic_cells
 from skyward.plans.windows import ROWS_PER_TASK, dense_rank_within, running_sum
 
 
-def _internal(df: DataFrame, group_by: Sequence[str], coords: Sequence[str]) -> DataFrame:
+def _internal(df: DataFrame, group_by: Sequence[str], coords: Sequence[str], weight: str | None = None) -> DataFrame:
     cols = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group_by)] or [F.lit(0).alias("_g0")]
     cols += [F.col(c).alias(f"_c{i}") for i, c in enumerate(coords)]
+    cols.append((F.col(weight) if weight else F.lit(1)).cast("long").alias("_rw"))
     return df.select(*cols)
 
 
@@ -65,6 +66,7 @@ def dominance_count(
     directions: Sequence[str] | None = None,
     out: str = "greater_count",
     sweep: str | None = None,
+    data_weight: str | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """For every query row with usable ``coords``, the number of ``data`` rows (default: the query
@@ -73,7 +75,8 @@ def dominance_count(
     ``mode``: ``pareto`` (>= on every axis, different on one), ``strict`` (> on every axis) or
     ``weak`` (>= on every axis, so a point counts itself). ``directions`` holds ``"max"`` or
     ``"min"`` per axis. Rows with a null or NaN coordinate are left out on both sides; repeated data
-    rows count once per copy. The result has the query's columns plus ``out`` (long).
+    rows count once per copy, or ``data_weight`` times when that column is given (two-table form).
+    The result has the query's columns plus ``out`` (long).
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -89,13 +92,15 @@ def dominance_count(
     G = [f"_g{i}" for i in range(max(1, len(group_by)))]
     C = [f"_c{i}" for i in range(len(coords))]
     q_rows = complete_rows(queries, coords)
-    q_points = _internal(q_rows, group_by, coords).groupBy(*G, *C).agg(F.count(F.lit(1)).alias("_w"))
+    q_points = _internal(q_rows, group_by, coords).groupBy(*G, *C).agg(F.sum("_rw").alias("_w"))
     if one_table:
         d_points = q_points
         values = q_points
     else:
         d_rows = complete_rows(data, data_coords)
-        d_points = _internal(d_rows, data_group_by, data_coords).groupBy(*G, *C).agg(F.count(F.lit(1)).alias("_w"))
+        d_points = (
+            _internal(d_rows, data_group_by, data_coords, data_weight).groupBy(*G, *C).agg(F.sum("_rw").alias("_w"))
+        )
         values = q_points.select(*G, *C).unionByName(d_points.select(*G, *C))
 
     # Rank every axis within its group; queries and data share one ranking.
