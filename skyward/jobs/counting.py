@@ -167,3 +167,27 @@ def supplier_vs_customer_dominance(spark: SparkSession, base: str) -> DataFrame:
         suppliers, ["s_nationkey", "s_acctbal"], customers, data_coords=["c_nationkey", "c_acctbal"]
     )
     return counts.select("s_suppkey", "greater_count")
+
+
+def probe_dominance_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each 2D query point answered as of its ask time: only data rows loaded by then count.
+
+    ``d >= q`` on x and y with ``d.loaded_at <= asked_at`` is a 3D weak count with a "min" time
+    axis; the data rows equal to the probe on (x, y) and loaded by then are taken off with a 1D
+    count per point.
+    """
+    known = set_dims(spark, base).filter(F.col("dims") == 2).select("set_id")
+    probes = distinct_probes(spark, base).join(known, on="set_id", how="left_semi")
+    probes = probes.select("probe_id", "set_id", "x", "y", "asked_at")
+    data = points(spark, base, 2).select("set_id", "x", "y", "loaded_at")
+    weak = dominance_count(
+        probes, ["x", "y", "asked_at"], data, data_coords=["x", "y", "loaded_at"], group_by=["set_id"],
+        mode="weak", directions=["max", "max", "min"], out="_weak",
+    )
+    equal = dominance_count(
+        probes, ["asked_at"], data, data_coords=["loaded_at"], group_by=["set_id", "x", "y"],
+        mode="weak", directions=["min"], out="_equal",
+    )
+    return weak.join(equal.select("probe_id", "_equal"), on="probe_id", how="inner").select(
+        "probe_id", "set_id", "asked_at", (F.col("_weak") - F.col("_equal")).alias("greater_count")
+    )
