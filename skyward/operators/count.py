@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from skyward.functions.predicates import MODES, complete_rows
 from skyward.operators.cells import bit_width, dyadic_cells
 from skyward.plans.windows import ROWS_PER_TASK, dense_rank_within, running_sum
+from skyward.session import materialize
 
 
 def _internal(df: DataFrame, group_by: Sequence[str], coords: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -38,17 +39,40 @@ def _internal(df: DataFrame, group_by: Sequence[str], coords: Sequence[str], wei
     return df.select(*cols)
 
 
-def _pick_sweep(points: DataFrame, axes: list[str]) -> int:
-    stats = points.agg(*[F.approx_count_distinct(a).alias(a) for a in axes]).collect()[0]
-    return max(range(len(axes)), key=lambda i: (stats[axes[i]] or 0, -i))
+# Margin over approximate distinct counts (relative error about 2%) when they serve as size bounds.
+_MARGIN = 1.25
 
 
-def _rank_table(values: DataFrame, G: list[str], axis: str, way: str, rows_per_task: int) -> DataFrame:
+def _statistics(values: DataFrame, G: list[str], axes: list[str]) -> dict[str, int]:
+    """One pass: approximate numbers of distinct values per axis, of ``(group, value)`` pairs per
+    axis, and of distinct points. They choose the sweep axis and bound the sizes of later steps."""
+    cols = [F.approx_count_distinct(a, 0.02).alias(f"v{a}") for a in axes]
+    cols += [F.approx_count_distinct(F.xxhash64(*G, a), 0.02).alias(f"g{a}") for a in axes]
+    cols.append(F.count(F.lit(1)).alias("points"))
+    row = values.agg(*cols).collect()[0]
+    return {k: int(row[k] or 0) for k in row.asDict()}
+
+
+def _bound(estimate: int) -> int:
+    return int(estimate * _MARGIN) + 64
+
+
+def _rank_table(
+    values: DataFrame, G: list[str], axis: str, way: str, rows_per_task: int, bound: int, grouped: bool
+) -> DataFrame:
     """Distinct ``(group, axis)`` values with ``_r<axis>``, the dense rank within the group, and
-    ``_b<axis>``, the bit width of the group's number of distinct values."""
-    ranks = dense_rank_within(values.select(*G, axis), [axis], G, out=f"_r{axis}", rows_per_task=rows_per_task)
-    sizes = ranks.groupBy(*G).agg((F.max(f"_r{axis}") + 1).alias(f"_k{axis}"))
-    ranks = ranks.join(sizes, on=G, how="inner")
+    ``_b<axis>``, the bit width of the group's number of distinct values.
+
+    Without groups the width comes from ``bound``, an upper bound on the number of distinct values:
+    a wider width only adds cells that never match, and it saves joining a one-row table."""
+    ranks = dense_rank_within(
+        values.select(*G, axis), [axis], G, out=f"_r{axis}", rows_per_task=rows_per_task, rows_bound=bound
+    )
+    if grouped:
+        sizes = ranks.groupBy(*G).agg((F.max(f"_r{axis}") + 1).alias(f"_k{axis}"))
+        ranks = ranks.join(sizes, on=G, how="inner")
+    else:
+        ranks = ranks.withColumn(f"_k{axis}", F.lit(bound).cast("long"))
     if way == "min":
         ranks = ranks.withColumn(f"_r{axis}", F.col(f"_k{axis}") - 1 - F.col(f"_r{axis}"))
     return ranks.withColumn(f"_b{axis}", bit_width(F.col(f"_k{axis}"))).drop(f"_k{axis}")
@@ -92,29 +116,34 @@ def dominance_count(
     G = [f"_g{i}" for i in range(max(1, len(group_by)))]
     C = [f"_c{i}" for i in range(len(coords))]
     q_rows = complete_rows(queries, coords)
-    q_points = _internal(q_rows, group_by, coords).groupBy(*G, *C).agg(F.sum("_rw").alias("_w"))
+    # Distinct weighted points are read by every later branch: write them once.
+    q_points = materialize(
+        _internal(q_rows, group_by, coords).groupBy(*G, *C).agg(F.sum("_rw").alias("_w")), "query-points"
+    )
     if one_table:
         d_points = q_points
         values = q_points
     else:
         d_rows = complete_rows(data, data_coords)
-        d_points = (
-            _internal(d_rows, data_group_by, data_coords, data_weight).groupBy(*G, *C).agg(F.sum("_rw").alias("_w"))
+        d_points = materialize(
+            _internal(d_rows, data_group_by, data_coords, data_weight).groupBy(*G, *C).agg(F.sum("_rw").alias("_w")),
+            "data-points",
         )
         values = q_points.select(*G, *C).unionByName(d_points.select(*G, *C))
 
+    stats = _statistics(values, G, C)
     # Rank every axis within its group; queries and data share one ranking.
     ranked_q = q_points
     ranked_d = d_points
     for axis, way in zip(C, directions):
-        table = _rank_table(values, G, axis, way, rows_per_task)
+        table = _rank_table(values, G, axis, way, rows_per_task, _bound(stats[f"g{axis}"]), bool(group_by))
         ranked_q = ranked_q.join(table, on=[*G, axis], how="inner")
         if not one_table:
             ranked_d = ranked_d.join(table, on=[*G, axis], how="inner")
     if one_table:
         ranked_d = ranked_q
 
-    s = coords.index(sweep) if sweep else _pick_sweep(values, C)
+    s = coords.index(sweep) if sweep else max(range(len(C)), key=lambda i: (stats[f"v{C[i]}"], -i))
     sweep_axis = C[s]
     cell_axes = [a for a in C if a != sweep_axis]
     off = 0 if mode == "strict" else 1
@@ -145,9 +174,14 @@ def dominance_count(
         F.col("_w").alias("_qw"), F.lit(True).alias("_is_q"),
     )
     sweep_rows = data_side.unionByName(query_side)
+    # Each point emits at most bits cells per cell axis; queries and data both emit.
+    per_point = 1
+    for a in cell_axes:
+        per_point *= max(1, _bound(stats[f"v{a}"]).bit_length())
+    sweep_bound = 2 * _bound(stats["points"]) * per_point
     swept = running_sum(
         sweep_rows, [sweep_key], "_W", [*G, *cell_keys], out="_S", inclusive=(mode != "strict"),
-        rows_per_task=rows_per_task,
+        rows_per_task=rows_per_task, rows_bound=sweep_bound,
     )
     counts = (
         swept.filter(F.col("_is_q"))

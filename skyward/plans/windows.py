@@ -1,83 +1,30 @@
 """Running sums and ranks that stay parallel when one group is as large as the table.
 
 A plain ``Window.partitionBy(g).orderBy(k)`` sends every row of a group to one task, and an
-unpartitioned window sends the whole table to one task. ``running_sum`` instead splits the key space
-``(g, k)`` into ranges at sampled cut points, runs the window inside each ``(range, g)`` piece, and
-adds the total of all earlier pieces of the same group. The cut points are collected once and frozen
-as literals, so every branch of the plan, and every recomputed task, assigns the same piece.
+unpartitioned window sends the whole table to one task. ``running_sum`` instead range-partitions the
+rows on ``(g, k)``, runs the window inside each ``(range, g)`` piece, and adds the total of all earlier
+pieces of the same group. The piece of every row is written with it to the shared folder, so every
+branch of the plan, and every recomputed task, sees the same assignment.
 
 Tables at or below ``rows_per_task`` rows skip the split: the plain window is then bounded anyway.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyward.session import default_parallelism, materialize
 
-ROWS_PER_TASK = 1 << 20
+ROWS_PER_TASK = 1 << 21
 MAX_PIECES = 512
-SAMPLES_PER_PIECE = 24
 
 _BUCKET = "_piece"
 
 
-def _literal(value, dtype: T.DataType) -> Column:
-    """A literal of exactly ``dtype``; datetimes go through text so no time zone is applied."""
-    if isinstance(value, _dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _cut_points(df: DataFrame, keys: Sequence[str], pieces: int, n: int) -> list[tuple]:
-    """About ``pieces - 1`` ascending cut points of the composite key, from a bounded sample."""
-    want = pieces * SAMPLES_PER_PIECE
-    fraction = min(1.0, 1.5 * want / max(n, 1))
-    sample = (
-        df.select(*keys)
-        .dropna()
-        .sample(withReplacement=False, fraction=fraction, seed=17)
-        .limit(2 * want)
-        .collect()
-    )
-    values = sorted({tuple(row) for row in sample})
-    if len(values) < 2:
-        return []
-    step = len(values) / pieces
-    cuts = []
-    for i in range(1, pieces):
-        cut = values[min(len(values) - 1, int(i * step))]
-        if not cuts or cut != cuts[-1]:
-            cuts.append(cut)
-    return cuts
-
-
-def key_piece(df: DataFrame, keys: Sequence[str], cuts: list[tuple], out: str = _BUCKET) -> DataFrame:
-    """Adds ``out``: the number of cut points <= the row's key, by binary search over literals.
-
-    The result is monotone in the key, so equal keys share a piece and pieces are key ranges.
-    """
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(k).alias(k) for k in keys])
-    array = F.array(*[F.struct(*[_literal(v, fields[k]).alias(k) for v, k in zip(cut, keys)]) for cut in cuts])
-    m = len(cuts)
-    df = df.withColumn("_cuts", array).withColumn(out, F.lit(0))
-    array = F.col("_cuts")
-    step = 1 << max(0, m.bit_length() - 1)
-    while step >= 1:
-        cand = F.col(out) + F.lit(step)
-        hit = (cand <= F.lit(m)) & F.coalesce(key >= F.try_element_at(array, cand), F.lit(False))
-        df = df.withColumn(out, F.when(hit, cand).otherwise(F.col(out)))
-        step //= 2
-    return df.drop("_cuts")
-
-
 def running_sum(
     df: DataFrame,
     order_by: Sequence[str],
@@ -86,6 +33,7 @@ def running_sum(
     out: str = "running",
     inclusive: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Adds ``out``: the sum of ``weight`` over rows of the same ``partition_by`` group whose
     ``order_by`` key is smaller (``inclusive``: smaller or equal), ascending.
@@ -93,6 +41,8 @@ def running_sum(
     Rows with equal keys get equal values. ``weight`` defaults to 1 per row, which makes the
     exclusive form the 0-based ``rank`` and, over distinct keys, the ``dense_rank``. The result is
     a long. Descending order is expressed by ordering on a negated column.
+
+    ``rows_bound``, an upper bound on the number of rows known to the caller, saves counting them.
     """
     partition_by = list(partition_by)
     order_by = list(order_by)
@@ -100,21 +50,22 @@ def running_sum(
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     w = w.cast("long")
     spark = df.sparkSession
-    n = df.count()
-    if n <= rows_per_task:
-        frame = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return _windowed(df, frame, w, out, inclusive)
-
-    df = materialize(df, "running-sum-input")
+    if rows_bound is None or rows_bound <= rows_per_task:
+        n = df.count() if rows_bound is None else rows_bound
+        if n <= rows_per_task:
+            frame = Window.partitionBy(*partition_by).orderBy(*order_by)
+            return _windowed(df, frame, w, out, inclusive)
+    else:
+        n = rows_bound
     pieces = 2 * default_parallelism(spark)
     if rows_per_task > 0:
         pieces = max(pieces, math.ceil(n / rows_per_task))
-    pieces = max(2, min(MAX_PIECES, pieces, n // SAMPLES_PER_PIECE + 1))
-    cuts = _cut_points(df, keys, pieces, n)
-    if not cuts:
-        frame = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return _windowed(df, frame, w, out, inclusive)
-    cut = key_piece(df, keys, cuts)
+    pieces = max(2, min(MAX_PIECES, pieces))
+    # Range-partition on the full key and store each row's piece with it: the piece numbers rise
+    # with the key, equal keys share a piece, and every later branch reads the same assignment.
+    cut = materialize(
+        df.repartitionByRange(pieces, *keys).withColumn(_BUCKET, F.spark_partition_id()), "running-sum-input"
+    )
     frame = Window.partitionBy(_BUCKET, *partition_by).orderBy(*order_by)
     local = _windowed(cut, frame, w, out, inclusive)
     totals = (
@@ -152,10 +103,11 @@ def dense_rank_within(
     partition_by: Sequence[str] = (),
     out: str = "dense_rank",
     rows_per_task: int = ROWS_PER_TASK,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Distinct ``(partition_by, order_by)`` keys of ``values`` with their 0-based dense rank."""
     keys = values.select(*partition_by, *order_by).distinct()
-    return running_sum(keys, order_by, None, partition_by, out=out, rows_per_task=rows_per_task)
+    return running_sum(keys, order_by, None, partition_by, out=out, rows_per_task=rows_per_task, rows_bound=rows_bound)
 
 
 def row_positions(
