@@ -20,8 +20,9 @@ DAILY_LATENESS_SECONDS = 6 * 3600
 
 
 def _read_stream(spark: SparkSession, source: str, schema, file_glob: str | None):
-    """A file stream over the folder ``source``, limited to files matching ``file_glob``."""
-    reader = spark.readStream.schema(schema)
+    """A file stream over the folder ``source`` and its subfolders, limited to files matching
+    ``file_glob``; each new file is read once."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)

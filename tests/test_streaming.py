@@ -20,9 +20,9 @@ def test_counts_survive_restarts(spark, data_dir, scratch):
     points.filter(F.col("loaded_at") >= "2026-02-15").write.parquet(second)
     keep_counts_current(spark, source, state, points.schema).awaitTermination()
     keep_counts_current(spark, source, state, points.schema).awaitTermination()
-    got = sorted(tuple(r) for r in current_counts(spark, state).collect())
+    got = sorted((tuple(r) for r in current_counts(spark, state).collect()), key=repr)
     want = dominance_count(points.select("set_id", "index", "x", "y"), ["x", "y"], group_by=["set_id"])
-    assert got == sorted(tuple(r) for r in want.collect())
+    assert got == sorted((tuple(r) for r in want.collect()), key=repr)
 
 
 def test_ingest_appends_each_file_once(spark, data_dir, scratch):
