@@ -44,3 +44,9 @@ def tag_and_union(queries: DataFrame, data: DataFrame, flag: str = "is_data") ->
 def sort_points(df: DataFrame, keys: Sequence[str], ascending: bool = True) -> DataFrame:
     """A total sort on ``keys``; Spark range-partitions, so it spreads over many tasks."""
     return df.orderBy(*[F.col(k).asc() if ascending else F.col(k).desc() for k in keys])
+
+
+def sum_partial_counts(df: DataFrame, keys: Sequence[str], count_col: str, out: str | None = None) -> DataFrame:
+    """Adds up partial counts per key (partial and final hash aggregation, so each task combines its
+    own rows before the shuffle)."""
+    return df.groupBy(*keys).agg(F.sum(count_col).cast("long").alias(out or count_col))

@@ -14,6 +14,8 @@ from skyward.streaming.dominance import (
     ingested_points,
     keep_counts_current,
     keep_daily_counts,
+    merge_counts_by_day,
+    merged_counts,
 )
 
 
@@ -41,3 +43,10 @@ def ingest_uploads_stream(spark: SparkSession, base: str, state: str | None = No
     lines = read_table(spark, base, "point_files")
     ingest_uploads(spark, base, lines, state, schema, file_glob=_glob("uploads")).awaitTermination()
     return ingested_points(spark, state)
+
+
+def incremental_counts_merge(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    state = state or scratch_path(spark, "merged-counts")
+    schema = read_table(spark, base, "points_2d").schema
+    merge_counts_by_day(spark, base, state, schema, file_glob=_glob("points_2d")).awaitTermination()
+    return merged_counts(spark, state)

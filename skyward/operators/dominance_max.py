@@ -1,0 +1,66 @@
+"""The largest value among the rows that dominate a point, without forming pairs.
+
+Pareto dominators of ``q`` in 2D split into two disjoint parts: rows with a larger x and at least
+q's y, and rows with q's x and a larger y. The first part is a cell expansion of y (ties match) with
+a running maximum along x that excludes x ties; the second is a running maximum along y within
+``(group, x)``. Both run on dense ranks, so "larger" is "rank at least one more" for any type. The
+answer is the larger of the two.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyward.functions.predicates import complete_rows
+from skyward.operators.cells import dyadic_cells
+from skyward.operators.count import _bound, _rank_table, _statistics
+from skyward.plans.windows import running_max
+from skyward.session import materialize
+
+
+def dominance_max_2d(df: DataFrame, coords: Sequence[str], value: str, group_by: Sequence[str], out: str) -> DataFrame:
+    """Adds ``out``: the largest ``value`` among the rows of the same group that dominate the row
+    (>= on both coordinates, > on one); null when no row dominates it. Complete rows only."""
+    x, y = coords
+    G = list(group_by)
+    rows = complete_rows(df, [x, y])
+    points = materialize(
+        rows.groupBy(*G, x, y).agg(F.max(value).alias("_v")).select(
+            *[F.col(g).alias(f"_g{i}") for i, g in enumerate(G)], F.col(x).alias("_x"), F.col(y).alias("_y"), "_v"
+        ),
+        "max-points",
+    )
+    Gi = [f"_g{i}" for i in range(len(G))]
+    stats = _statistics(points, Gi, ["_x", "_y"])
+    ranked = points
+    for axis in ("_x", "_y"):
+        ranks = _rank_table(points, Gi, axis, "max", 1 << 21, _bound(stats[f"g{axis}"]), True)
+        ranked = ranked.join(ranks, on=[*Gi, axis], how="inner")
+    q = dyadic_cells(ranked, "_r_y", "_b_y", "query", "_l", "_p")
+    d = dyadic_cells(ranked, "_r_y", "_b_y", "data", "_l", "_p", offset=1)
+    data_side = d.groupBy(*Gi, "_l", "_p", (-F.col("_r_x")).alias("_k")).agg(F.max("_v").alias("_V")).select(
+        *Gi, "_l", "_p", "_k", "_V", F.lit(None).cast(points.schema["_x"].dataType).alias("_x"),
+        F.lit(None).cast(points.schema["_y"].dataType).alias("_y"), F.lit(False).alias("_is_q"),
+    )
+    query_side = q.select(
+        *Gi, "_l", "_p", (-F.col("_r_x")).alias("_k"), F.lit(None).cast(points.schema["_v"].dataType).alias("_V"),
+        "_x", "_y", F.lit(True).alias("_is_q"),
+    )
+    bound = 2 * _bound(stats["points"]) * max(1, _bound(stats["v_y"]).bit_length())
+    swept = running_max(
+        data_side.unionByName(query_side), "_k", "_V", [*Gi, "_l", "_p"], out="_m", rows_bound=bound
+    )
+    larger_x = swept.filter("_is_q").groupBy(*Gi, "_x", "_y").agg(F.max("_m").alias("_m1"))
+    same_x = running_max(
+        ranked.withColumn("_k", -F.col("_r_y")), "_k", "_v", [*Gi, "_x"], out="_m2", rows_bound=_bound(stats["points"])
+    ).select(*Gi, "_x", "_y", "_m2")
+    best = larger_x.join(same_x, on=[*Gi, "_x", "_y"], how="inner").select(
+        *[F.col(g).alias(f"__g{i}") for i, g in enumerate(Gi)], F.col("_x").alias("__x"), F.col("_y").alias("__y"),
+        F.when(F.col("_m1").isNull(), F.col("_m2")).when(F.col("_m2").isNull(), F.col("_m1"))
+        .otherwise(F.greatest("_m1", "_m2")).alias("__m"),
+    )
+    cond = [F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(G)] + [F.col(x) == F.col("__x"), F.col(y) == F.col("__y")]
+    return rows.join(best, on=cond, how="inner").select(*df.columns, F.col("__m").alias(out))

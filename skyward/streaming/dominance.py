@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyward.functions.predicates import complete_rows
 from skyward.operators.count import dominance_count
+from skyward.operators.dominance_max import dominance_max_2d
 from skyward.sources.point_files import parse_point_files
 
 DAILY_LATENESS_SECONDS = 6 * 3600
@@ -163,3 +164,41 @@ def ingest_uploads(
 
 def ingested_points(spark: SparkSession, state: str) -> DataFrame:
     return spark.read.parquet(f"{state}/points").select("file_id", "line_no", "dims", "index", "x", "y", "z")
+
+
+def merge_counts_by_day(
+    spark: SparkSession, source: str, state: str, schema, available_now: bool = True, file_glob: str | None = None
+) -> StreamingQuery:
+    """Upserts the stored table ``state/counts`` as point rows arrive, batch by batch.
+
+    Every batch inserts its rows and, for each set it touches, rewrites the counts and
+    ``updated_on`` of the set's stored rows: the latest UTC load date among the row itself and the
+    rows it counts, which is the date of the last batch that inserted it or changed its count. The
+    table after a batch depends only on the rows loaded so far, so a restart resumes after the last
+    committed batch and pending days are applied together."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = complete_rows(batch, ["x", "y"]).select(
+            "set_id", "index", "x", "y", F.to_date("loaded_at").alias("loaded_on")
+        )
+        _write_batch(new, f"{state}/points", batch_id)
+        rows = _stored(spark, f"{state}/points").filter(F.col("batch") <= batch_id)
+        touched = rows.filter(F.col("batch") == batch_id).select("set_id").distinct()
+        affected = rows.join(touched, on="set_id", how="left_semi").drop("batch")
+        counts = dominance_count(affected, ["x", "y"], group_by=["set_id"])
+        latest = dominance_max_2d(counts, ["x", "y"], "loaded_on", ["set_id"], "_latest")
+        table = latest.select(
+            "set_id", "index", "x", "y", "greater_count",
+            F.greatest(F.col("loaded_on"), F.coalesce("_latest", "loaded_on")).alias("updated_on"),
+        )
+        _overwrite_groups(table, f"{state}/counts", ["set_id"])
+
+    stream = _read_stream(spark, source, schema, file_glob)
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def merged_counts(spark: SparkSession, state: str) -> DataFrame:
+    counts = spark.read.parquet(f"{state}/counts")
+    return counts.select(F.col("set_id").cast("long"), "index", "x", "y", "greater_count", F.col("updated_on").cast("date"))

@@ -1,0 +1,21 @@
+"""The largest value among dominating rows, against brute force, with ties and repeated points."""
+
+import random
+
+from pyspark.sql import types as T
+
+from brute import dominates
+from skyward.operators.dominance_max import dominance_max_2d
+
+
+def test_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = [(g, rnd.randint(0, 4), rnd.randint(0, 4), rnd.randint(1, 50)) for g in (1, 2) for _ in range(60)]
+    schema = T.StructType([T.StructField(n, T.LongType()) for n in ("g", "x", "y", "v")])
+    out = dominance_max_2d(spark.createDataFrame(rows, schema), ["x", "y"], "v", ["g"], "m")
+    got = sorted((r["g"], r["x"], r["y"], r["v"], r["m"]) for r in out.collect())
+    want = []
+    for g, x, y, v in rows:
+        vals = [v2 for g2, x2, y2, v2 in rows if g2 == g and dominates((x2, y2), (x, y), "pareto")]
+        want.append((g, x, y, v, max(vals) if vals else None))
+    assert sorted(got, key=repr) == sorted(want, key=repr)

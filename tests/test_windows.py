@@ -53,3 +53,18 @@ def test_composite_keys_with_timestamps(spark):
     got = sorted((r["g"], r["t"], r["v"], r["r"]) for r in out.collect())
     want = sorted((g, t, v, sum(1 for g2, t2, v2 in rows if g2 == g and (t2, v2) < (t, v))) for g, t, v in rows)
     assert got == want
+
+
+@pytest.mark.parametrize("rows_per_task", [0, 1 << 20])
+def test_running_max_matches_definition(spark, rows_per_task):
+    from skyward.plans.windows import running_max
+
+    rows = _rows(seed=9)
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = running_max(df, "k", "w", ["g"], out="m", rows_per_task=rows_per_task)
+    got = sorted(((r["g"], r["k"], r["w"], r["m"]) for r in out.collect()), key=repr)
+    want = []
+    for g, k, w in rows:
+        vals = [w2 for g2, k2, w2 in rows if g2 == g and k2 < k]
+        want.append((g, k, w, max(vals) if vals else None))
+    assert got == sorted(want, key=repr)
