@@ -17,7 +17,7 @@ from skyward.sources.point_files import (
     stage_files,
     validation,
 )
-from skyward.sources.report import format_report, point_file_lines, write_report
+from skyward.sources.report import format_report, point_file_lines, write_first_then_rest, write_report
 from skyward.sources.tables import axes, points, read_table
 
 
@@ -58,14 +58,7 @@ def write_point_files(spark: SparkSession, base: str, target: str | None = None)
         rows = points(spark, base, d)
         parts.append(point_file_lines(rows, ["set_id"], axes(d)).withColumn("dims", F.lit(d)))
     lines = parts[0].unionByName(parts[1]).select("dims", "set_id", "is_header", "line")
-    path = target or scratch_path(spark, "point-files")
-    (
-        lines.orderBy("dims", "set_id", F.col("is_header").desc())
-        .select("dims", "set_id", "line")
-        .write.mode("errorifexists")
-        .partitionBy("dims", "set_id")
-        .text(path)
-    )
+    write_first_then_rest(lines, "is_header", target or scratch_path(spark, "point-files"), ["dims", "set_id"])
     return lines
 
 

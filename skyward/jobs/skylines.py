@@ -43,3 +43,9 @@ def dominance_summary_per_set(spark: SparkSession, base: str) -> DataFrame:
 
 def dominance_histogram_per_set(spark: SparkSession, base: str) -> DataFrame:
     return count_histogram(set_counts(spark, base, 2), "greater_count", ["set_id"])
+
+
+def k_skyband_3d(spark: SparkSession, base: str, k: int = SKYBAND_K) -> DataFrame:
+    """Per 3D set, the rows dominated by fewer than ``k`` rows of the set, with their count."""
+    rows = points(spark, base, 3).select("set_id", "index", "x", "y", "z")
+    return k_skyband(rows, axes(3), k, ["set_id"])

@@ -16,6 +16,7 @@ Rules:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,8 +156,7 @@ def stage_files(uploads: DataFrame, point_files: DataFrame, target: str) -> Data
 
 def _staged_paths(spark, target: str) -> DataFrame | None:
     """Paths already staged under ``target``, or None when nothing is staged there yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        return spark.read.parquet(target).select("path").distinct()
+    except AnalysisException:
         return None
-    return spark.read.parquet(target).select("path").distinct()

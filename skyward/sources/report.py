@@ -38,14 +38,18 @@ def format_report(counts: DataFrame, group_by: Sequence[str], id_col: str, coord
 
 
 def write_report(report: DataFrame, path: str, group_by: Sequence[str]) -> None:
-    """Writes report lines as text, one folder per group value, the total line first in its folder."""
-    (
-        report.orderBy(*group_by, F.col("is_total").desc())
-        .select(*group_by, "line")
-        .write.mode("errorifexists")
-        .partitionBy(*group_by)
-        .text(path)
-    )
+    """Writes report lines as text, one folder per group value: the total lines first, then the
+    point lines appended by as many tasks as the data needs (no sort, so a large group is not
+    written by one task)."""
+    write_first_then_rest(report, "is_total", path, group_by)
+
+
+def write_first_then_rest(lines: DataFrame, first_flag: str, path: str, group_by: Sequence[str]) -> None:
+    """Text lines, one folder per group: rows flagged ``first_flag`` are written first (refusing an
+    existing ``path``), the others are appended after them."""
+    cols = [*group_by, "line"]
+    lines.filter(F.col(first_flag)).select(*cols).write.mode("errorifexists").partitionBy(*group_by).text(path)
+    lines.filter(~F.col(first_flag)).select(*cols).write.mode("append").partitionBy(*group_by).text(path)
 
 
 def point_file_lines(rows: DataFrame, group_by: Sequence[str], coords: Sequence[str]) -> DataFrame:

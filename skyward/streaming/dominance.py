@@ -8,6 +8,7 @@ twice, and the checkpoint makes a restarted query resume after the last committe
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,21 +30,18 @@ def _read_stream(spark: SparkSession, source: str, schema, file_glob: str | None
     return reader.parquet(source)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Writes one batch's rows to ``folder/batch=<id>``, replacing an earlier attempt of that batch."""
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
 def _stored(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
-    """The rows of all committed batches in ``folder`` (those before ``before`` when given)."""
-    if not _exists(spark, folder):
+    """The rows of all committed batches in ``folder`` (those before ``before`` when given), or
+    None before the first batch is written."""
+    try:
+        df = spark.read.parquet(folder)
+    except AnalysisException:
         return None
-    df = spark.read.parquet(folder)
     if before is not None:
         df = df.filter(F.col("batch") < before)
     return df
