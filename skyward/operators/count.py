@@ -43,7 +43,7 @@ def _internal(df: DataFrame, group_by: Sequence[str], coords: Sequence[str], wei
 _MARGIN = 1.25
 
 
-def _statistics(values: DataFrame, G: list[str], axes: list[str]) -> dict[str, int]:
+def size_statistics(values: DataFrame, G: list[str], axes: list[str]) -> dict[str, int]:
     """One pass: approximate numbers of distinct values per axis, of ``(group, value)`` pairs per
     axis, and of distinct points. They choose the sweep axis and bound the sizes of later steps."""
     cols = [F.approx_count_distinct(a, 0.02).alias(f"v{a}") for a in axes]
@@ -53,11 +53,11 @@ def _statistics(values: DataFrame, G: list[str], axes: list[str]) -> dict[str, i
     return {k: int(row[k] or 0) for k in row.asDict()}
 
 
-def _bound(estimate: int) -> int:
+def size_bound(estimate: int) -> int:
     return int(estimate * _MARGIN) + 64
 
 
-def _rank_table(
+def rank_table(
     values: DataFrame, G: list[str], axis: str, way: str, rows_per_task: int, bound: int, grouped: bool
 ) -> DataFrame:
     """Distinct ``(group, axis)`` values with ``_r<axis>``, the dense rank within the group, and
@@ -131,12 +131,12 @@ def dominance_count(
         )
         values = q_points.select(*G, *C).unionByName(d_points.select(*G, *C))
 
-    stats = _statistics(values, G, C)
+    stats = size_statistics(values, G, C)
     # Rank every axis within its group; queries and data share one ranking.
     ranked_q = q_points
     ranked_d = d_points
     for axis, way in zip(C, directions):
-        table = _rank_table(values, G, axis, way, rows_per_task, _bound(stats[f"g{axis}"]), bool(group_by))
+        table = rank_table(values, G, axis, way, rows_per_task, size_bound(stats[f"g{axis}"]), bool(group_by))
         ranked_q = ranked_q.join(table, on=[*G, axis], how="inner")
         if not one_table:
             ranked_d = ranked_d.join(table, on=[*G, axis], how="inner")
@@ -177,8 +177,8 @@ def dominance_count(
     # Each point emits at most bits cells per cell axis; queries and data both emit.
     per_point = 1
     for a in cell_axes:
-        per_point *= max(1, _bound(stats[f"v{a}"]).bit_length())
-    sweep_bound = 2 * _bound(stats["points"]) * per_point
+        per_point *= max(1, size_bound(stats[f"v{a}"]).bit_length())
+    sweep_bound = 2 * size_bound(stats["points"]) * per_point
     swept = running_sum(
         sweep_rows, [sweep_key], "_W", [*G, *cell_keys], out="_S", inclusive=(mode != "strict"),
         rows_per_task=rows_per_task, rows_bound=sweep_bound,

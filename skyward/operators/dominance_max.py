@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyward.functions.predicates import complete_rows
 from skyward.operators.cells import dyadic_cells
-from skyward.operators.count import _bound, _rank_table, _statistics
+from skyward.operators.count import size_bound, rank_table, size_statistics
 from skyward.plans.windows import running_max
 from skyward.session import materialize
 
@@ -34,10 +34,10 @@ def dominance_max_2d(df: DataFrame, coords: Sequence[str], value: str, group_by:
         "max-points",
     )
     Gi = [f"_g{i}" for i in range(len(G))]
-    stats = _statistics(points, Gi, ["_x", "_y"])
+    stats = size_statistics(points, Gi, ["_x", "_y"])
     ranked = points
     for axis in ("_x", "_y"):
-        ranks = _rank_table(points, Gi, axis, "max", 1 << 21, _bound(stats[f"g{axis}"]), True)
+        ranks = rank_table(points, Gi, axis, "max", 1 << 21, size_bound(stats[f"g{axis}"]), True)
         ranked = ranked.join(ranks, on=[*Gi, axis], how="inner")
     q = dyadic_cells(ranked, "_r_y", "_b_y", "query", "_l", "_p")
     d = dyadic_cells(ranked, "_r_y", "_b_y", "data", "_l", "_p", offset=1)
@@ -49,13 +49,13 @@ def dominance_max_2d(df: DataFrame, coords: Sequence[str], value: str, group_by:
         *Gi, "_l", "_p", (-F.col("_r_x")).alias("_k"), F.lit(None).cast(points.schema["_v"].dataType).alias("_V"),
         "_x", "_y", F.lit(True).alias("_is_q"),
     )
-    bound = 2 * _bound(stats["points"]) * max(1, _bound(stats["v_y"]).bit_length())
+    bound = 2 * size_bound(stats["points"]) * max(1, size_bound(stats["v_y"]).bit_length())
     swept = running_max(
         data_side.unionByName(query_side), "_k", "_V", [*Gi, "_l", "_p"], out="_m", rows_bound=bound
     )
     larger_x = swept.filter("_is_q").groupBy(*Gi, "_x", "_y").agg(F.max("_m").alias("_m1"))
     same_x = running_max(
-        ranked.withColumn("_k", -F.col("_r_y")), "_k", "_v", [*Gi, "_x"], out="_m2", rows_bound=_bound(stats["points"])
+        ranked.withColumn("_k", -F.col("_r_y")), "_k", "_v", [*Gi, "_x"], out="_m2", rows_bound=size_bound(stats["points"])
     ).select(*Gi, "_x", "_y", "_m2")
     best = larger_x.join(same_x, on=[*Gi, "_x", "_y"], how="inner").select(
         *[F.col(g).alias(f"__g{i}") for i, g in enumerate(Gi)], F.col("_x").alias("__x"), F.col("_y").alias("__y"),
