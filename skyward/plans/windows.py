@@ -34,6 +34,7 @@ def running_sum(
     inclusive: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
     rows_bound: int | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Adds ``out``: the sum of ``weight`` over rows of the same ``partition_by`` group whose
     ``order_by`` key is smaller (``inclusive``: smaller or equal), ascending.
@@ -42,7 +43,8 @@ def running_sum(
     exclusive form the 0-based ``rank`` and, over distinct keys, the ``dense_rank``. The result is
     a long. Descending order is expressed by ordering on a negated column.
 
-    ``rows_bound``, an upper bound on the number of rows known to the caller, saves counting them.
+    ``rows_bound``, an upper bound on the number of rows known to the caller, saves counting them;
+    ``unique_keys`` tells that no two rows share a key, which saves the peers frame.
     """
     partition_by = list(partition_by)
     order_by = list(order_by)
@@ -54,7 +56,7 @@ def running_sum(
         n = df.count() if rows_bound is None else rows_bound
         if n <= rows_per_task:
             frame = Window.partitionBy(*partition_by).orderBy(*order_by)
-            return _windowed(df, frame, w, out, inclusive)
+            return _windowed(df, frame, w, out, inclusive, unique_keys)
     else:
         n = rows_bound
     pieces = 2 * default_parallelism(spark)
@@ -67,7 +69,7 @@ def running_sum(
         df.repartitionByRange(pieces, *keys).withColumn(_BUCKET, F.spark_partition_id()), "running-sum-input"
     )
     frame = Window.partitionBy(_BUCKET, *partition_by).orderBy(*order_by)
-    local = _windowed(cut, frame, w, out, inclusive)
+    local = _windowed(cut, frame, w, out, inclusive, unique_keys)
     totals = (
         cut.groupBy(*partition_by, _BUCKET)
         .agg(F.sum(w).alias("_piece_total"))
@@ -86,13 +88,15 @@ def running_sum(
     return joined.withColumn(out, F.col(out) + F.col("_piece_offset")).drop("_piece_offset", _BUCKET)
 
 
-def _windowed(df, frame, w, out, inclusive):
+def _windowed(df, frame, w, out, inclusive, unique_keys=False):
     """Running sum over ``frame``; peers (equal keys) are included or all excluded. Both sums use
     the same partitioning and order, so they run in one window operator."""
     zero = F.lit(0).cast("long")
     total = F.coalesce(F.sum(w).over(frame.rangeBetween(Window.unboundedPreceding, Window.currentRow)), zero)
     if inclusive:
         return df.withColumn(out, total)
+    if unique_keys:
+        return df.withColumn(out, total - F.coalesce(w, zero))
     peers = F.coalesce(F.sum(w).over(frame.rangeBetween(Window.currentRow, Window.currentRow)), zero)
     return df.withColumn(out, total - peers)
 
@@ -107,7 +111,9 @@ def dense_rank_within(
 ) -> DataFrame:
     """Distinct ``(partition_by, order_by)`` keys of ``values`` with their 0-based dense rank."""
     keys = values.select(*partition_by, *order_by).distinct()
-    return running_sum(keys, order_by, None, partition_by, out=out, rows_per_task=rows_per_task, rows_bound=rows_bound)
+    return running_sum(
+        keys, order_by, None, partition_by, out=out, rows_per_task=rows_per_task, rows_bound=rows_bound, unique_keys=True
+    )
 
 
 def row_positions(
