@@ -63,8 +63,9 @@ def rank_table(
     """Distinct ``(group, axis)`` values with ``_r<axis>``, the dense rank within the group, and
     ``_b<axis>``, the bit width of the group's number of distinct values.
 
-    Without groups the width comes from ``bound``, an upper bound on the number of distinct values:
-    a wider width only adds cells that never match, and it saves joining a one-row table."""
+    Without groups the number of distinct values is read back as one scalar, which saves joining a
+    one-row table to every value. ``bound`` (an estimate with a margin) only chooses how the ranking
+    window is split."""
     ranks = dense_rank_within(
         values.select(*G, axis), [axis], G, out=f"_r{axis}", rows_per_task=rows_per_task, rows_bound=bound
     )
@@ -72,7 +73,8 @@ def rank_table(
         sizes = ranks.groupBy(*G).agg((F.max(f"_r{axis}") + 1).alias(f"_k{axis}"))
         ranks = ranks.join(sizes, on=G, how="inner")
     else:
-        ranks = ranks.withColumn(f"_k{axis}", F.lit(bound).cast("long"))
+        k = ranks.agg(F.max(f"_r{axis}")).collect()[0][0]
+        ranks = ranks.withColumn(f"_k{axis}", F.lit(0 if k is None else k + 1).cast("long"))
     if way == "min":
         ranks = ranks.withColumn(f"_r{axis}", F.col(f"_k{axis}") - 1 - F.col(f"_r{axis}"))
     return ranks.withColumn(f"_b{axis}", bit_width(F.col(f"_k{axis}"))).drop(f"_k{axis}")

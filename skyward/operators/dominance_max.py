@@ -37,7 +37,7 @@ def dominance_max_2d(df: DataFrame, coords: Sequence[str], value: str, group_by:
     stats = size_statistics(points, Gi, ["_x", "_y"])
     ranked = points
     for axis in ("_x", "_y"):
-        ranks = rank_table(points, Gi, axis, "max", 1 << 21, size_bound(stats[f"g{axis}"]), True)
+        ranks = rank_table(points, Gi, axis, "max", 1 << 21, size_bound(stats[f"g{axis}"]), bool(Gi))
         ranked = ranked.join(ranks, on=[*Gi, axis], how="inner")
     q = dyadic_cells(ranked, "_r_y", "_b_y", "query", "_l", "_p")
     d = dyadic_cells(ranked, "_r_y", "_b_y", "data", "_l", "_p", offset=1)
