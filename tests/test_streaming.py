@@ -36,3 +36,35 @@ def test_ingest_appends_each_file_once(spark, data_dir, scratch):
     ingest_uploads(spark, source, lines, state, uploads.schema).awaitTermination()
     got = ingested_points(spark, state)
     assert got.count() == got.select("file_id", "line_no").distinct().count() > 0
+
+
+def test_daily_windows_drop_rows_behind_the_watermark(spark, scratch):
+    """A second batch with rows made long before the first batch's latest made_at: those rows are
+    kept aside as late and do not count; rows within the lateness still count in their day."""
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from skyward.streaming.dominance import current_daily_counts, keep_daily_counts
+
+    schema = T.StructType([
+        T.StructField("set_id", T.LongType()), T.StructField("index", T.LongType()),
+        T.StructField("x", T.LongType()), T.StructField("y", T.LongType()),
+        T.StructField("made_at", T.TimestampNTZType()), T.StructField("loaded_at", T.TimestampNTZType()),
+    ])
+    day = dt.datetime(2026, 3, 2, 12)
+    source = f"{scratch}/source"
+    first = [(1, 1, 0, 0, day, day), (1, 2, 1, 1, day + dt.timedelta(hours=10), day)]
+    spark.createDataFrame(first, schema).write.parquet(f"{source}/a")
+    state = f"{scratch}/state"
+    keep_daily_counts(spark, source, state, schema, lateness_seconds=3600).awaitTermination()
+    second = [
+        (1, 3, 5, 5, day - dt.timedelta(hours=1), day + dt.timedelta(days=2)),
+        (1, 4, 2, 2, day + dt.timedelta(hours=9, minutes=30), day + dt.timedelta(days=2)),
+    ]
+    spark.createDataFrame(second, schema).write.parquet(f"{source}/b")
+    keep_daily_counts(spark, source, state, schema, lateness_seconds=3600).awaitTermination()
+    got = {r["index"]: r["greater_count"] for r in current_daily_counts(spark, state).collect()}
+    assert got == {1: 2, 2: 1, 4: 0}
+    late = spark.read.parquet(f"{state}/late").select("index").collect()
+    assert [r["index"] for r in late] == [3]
