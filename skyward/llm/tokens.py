@@ -51,7 +51,8 @@ class Encoder:
         self.line_end = self._plain("\n")
         self.by_word = self.by_word and len(self.line_end) == self.kind.itemsize
         self.stops = {x: self._plain(x) for x in ".,"}  # letters and a stop after them are encoded apart
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}  # as they stand after a blank
+        self.starts: dict[str, bytes] = {}  # as they stand after a line end
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
@@ -70,7 +71,23 @@ class Encoder:
             data, size = ids.tobytes(), self.kind.itemsize
             self.words.update(zip(group, (data[a:b] for a, b in zip(((cuts + 1) * size).tolist(), [*(cuts[1:] * size).tolist(), len(data)]))))
         self.words.update((w, self.words[stem] + self.stops[w[-1]]) for w, stem in stops.items())
-        self.words.update((w, self._plain(" " + w)) for w in words if "\n" in w)
+        self.words.update((w, self._plain(" " + w)) for w in words if "\n" in w and w not in self.words)
+
+    def _learn_lines(self, words: list[str]) -> None:
+        """Words with single line ends inside: a line end before a letter stands alone, and what follows it is
+        encoded as at the start of a text."""
+        parts = {w: w.split("\n") for w in words if "\n" in w and "\n\n" not in w}
+        new = list({x for p in parts.values() for x in p[1:]} - self.starts.keys())
+        if len(self.starts) + len(new) > CACHED_WORDS:
+            self.starts.clear()
+            new = list({x for p in parts.values() for x in p[1:]})
+        if new:
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(["", *new])], add_special_tokens=False)[0].ids, self.kind)
+            cuts = np.flatnonzero(ids == np.frombuffer(self.line_end, self.kind)[0])
+            self.starts.update(zip(new, (x[1:].tobytes() for x in np.split(ids, cuts)[1:])))
+        self._learn(list({p[0] for p in parts.values()} - self.words.keys()))
+        for w, (first, *rest) in parts.items():
+            self.words[w] = self.words[first] + b"".join(self.line_end + self.starts[x] for x in rest)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text as little-endian unsigned integers of type ``kind``."""
@@ -79,7 +96,8 @@ class Encoder:
             part = texts[i : i + 500]
             split = [t.split(" ") if self._divides(t) else None for t in part]
             if new := set().union(*(s[1:] for s in split if s)).difference(self.words):
-                self._learn(list(new))
+                self._learn_lines(list(new))
+                self._learn(list(new - self.words.keys()))
             for text, words in zip(part, split):
                 if words is None:
                     out.append(self._plain(text))
