@@ -17,7 +17,8 @@ from skyward.sources.point_files import (
     stage_files,
     validation,
 )
-from skyward.sources.report import format_report, point_file_lines, write_first_then_rest, write_report
+from skyward.sources.report import format_report, point_file_lines, write_report
+from skyward.sources.csv_points import read_points, write_points
 from skyward.sources.tables import axes, points, read_table
 
 
@@ -52,14 +53,15 @@ def stage_uploads(spark: SparkSession, base: str, target: str | None = None) ->
 
 
 def write_point_files(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Every point set as CSV text with a header, one folder per set; never over existing files."""
+    """Every point set as CSV, one folder per set whose part files each have the header; never over existing
+    files. Returns the lines of each set's file."""
+    target = target or scratch_path(spark, "point-files")
     parts = []
     for d in (2, 3):
         rows = points(spark, base, d)
         parts.append(point_file_lines(rows, ["set_id"], axes(d)).withColumn("dims", F.lit(d)))
-    lines = parts[0].unionByName(parts[1]).select("dims", "set_id", "is_header", "line")
-    write_first_then_rest(lines, "is_header", target or scratch_path(spark, "point-files"), ["dims", "set_id"])
-    return lines
+        write_points(rows.na.drop(subset=["index", *axes(d)]), f"{target}/dims={d}", ["index", *axes(d)], partition_by=["set_id"])
+    return parts[0].unionByName(parts[1]).select("dims", "set_id", "is_header", "line")
 
 
 def file_counts(spark: SparkSession, base: str, dims: int) -> DataFrame:
@@ -75,7 +77,8 @@ def file_counts(spark: SparkSession, base: str, dims: int) -> DataFrame:
 
 def _job(spark: SparkSession, base: str, dims: int, target: str | None) -> DataFrame:
     counts = materialize(file_counts(spark, base, dims), f"file-counts-{dims}d")
-    report = format_report(counts, ["file_id"], "index", axes(dims))
+    files = first_uploads(_inputs(spark, base)[0].filter(F.col("dims") == dims)).filter("accepted")
+    report = format_report(counts, ["file_id"], "index", axes(dims), groups=files)
     write_report(report, target or scratch_path(spark, f"report-{dims}d"), ["file_id"])
     return counts
 
@@ -106,3 +109,17 @@ def dominance_report_2d(spark: SparkSession, base: str) -> DataFrame:
 
 def dominance_report_3d(spark: SparkSession, base: str) -> DataFrame:
     return set_report(spark, base, 3)
+
+
+def report_csv(spark: SparkSession, path: str, dims: int, target: str | None = None) -> DataFrame:
+    """Counts the points of a CSV file or folder against each other and writes the text report to ``target``,
+    a new folder (by default one in the shared folder). Returns its lines as ``(dims, line)``.
+
+    Rows with an empty or unreadable field are left out; a file without points has the total 0."""
+    cols = ["index", *axes(dims)]
+    rows = read_points(spark, path, coords=axes(dims)).select(*cols).na.drop()
+    counts = materialize(dominance_count(rows, axes(dims)).withColumn("dims", F.lit(dims)), f"csv-counts-{dims}d")
+    report = format_report(counts, ["dims"], "index", axes(dims), groups=spark.range(1).select(F.lit(dims).alias("dims")))
+    report = materialize(report, f"csv-report-{dims}d").select("dims", "line")
+    report.select("line").write.mode("errorifexists").text(target or scratch_path(spark, f"csv-report-text-{dims}d"))
+    return report

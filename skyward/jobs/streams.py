@@ -19,21 +19,23 @@ from skyward.streaming.dominance import (
 )
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
+def _table(base: str, name: str) -> str:
+    """A pattern for the table's path: it matches one file as well as a folder of part files, which a
+    stream can only take from a pattern alike."""
+    return f"{base.rstrip('/')}/{name}.parque[t]"
 
 
 def streaming_dominance_2d(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     state = state or scratch_path(spark, "stream-counts")
     schema = read_table(spark, base, "points_2d").schema
-    keep_counts_current(spark, base, state, schema, file_glob=_glob("points_2d")).awaitTermination()
+    keep_counts_current(spark, _table(base, "points_2d"), state, schema).awaitTermination()
     return current_counts(spark, state)
 
 
 def streaming_windowed_watermark(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     state = state or scratch_path(spark, "stream-daily")
     schema = read_table(spark, base, "points_2d").schema
-    keep_daily_counts(spark, base, state, schema, file_glob=_glob("points_2d")).awaitTermination()
+    keep_daily_counts(spark, _table(base, "points_2d"), state, schema).awaitTermination()
     return current_daily_counts(spark, state)
 
 
@@ -41,12 +43,12 @@ def ingest_uploads_stream(spark: SparkSession, base: str, state: str | None = No
     state = state or scratch_path(spark, "stream-ingest")
     schema = read_table(spark, base, "uploads").schema
     lines = read_table(spark, base, "point_files")
-    ingest_uploads(spark, base, lines, state, schema, file_glob=_glob("uploads")).awaitTermination()
+    ingest_uploads(spark, _table(base, "uploads"), lines, state, schema).awaitTermination()
     return ingested_points(spark, state)
 
 
 def incremental_counts_merge(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     state = state or scratch_path(spark, "merged-counts")
     schema = read_table(spark, base, "points_2d").schema
-    merge_counts_by_day(spark, base, state, schema, file_glob=_glob("points_2d")).awaitTermination()
+    merge_counts_by_day(spark, _table(base, "points_2d"), state, schema).awaitTermination()
     return merged_counts(spark, state)

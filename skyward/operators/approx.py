@@ -22,7 +22,6 @@ from skyward.operators.count import dominance_count
 from skyward.plans.windows import running_sum
 
 DEFAULT_EPS = 0.01
-QUANTILE_ACCURACY = 10000
 
 
 def _bucketed(values: DataFrame, G: list[str], axis: str, K: int) -> DataFrame:
@@ -72,14 +71,12 @@ def approx_dominance_count(
     return q_rows.join(keyed, on=cond, how="inner").select(*queries.columns, F.col("_est").alias(out))
 
 
-def approx_quantiles(df: DataFrame, group_by: Sequence[str], value: str, probabilities: Sequence[float],
-                     accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """``(group..., p, value)`` approximate quantiles from a mergeable sketch per group; the rank
-    error is at most ``n / accuracy``."""
-    ps = [float(p) for p in probabilities]
-    est = df.filter(F.col(value).isNotNull()).groupBy(*group_by).agg(
-        F.percentile_approx(value, ps, accuracy).alias("_qs")
-    )
-    return est.select(
-        *group_by, F.posexplode("_qs").alias("_i", "value")
-    ).select(*group_by, F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("_i") + 1).alias("p"), "value")
+def approx_quantiles(df: DataFrame, group_by: Sequence[str], value: str, probabilities: Sequence[float]) -> DataFrame:
+    """``(group..., p, value)``: per group the least value with at least a share ``p`` of the rows at or below
+    it. Values are compared in their own type, so 64-bit integers stay exact; nulls are left out."""
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = running_sum(counts, [value], "_n", group_by, out="_upto", inclusive=True)
+    sizes = upto.groupBy(*group_by).agg(F.max("_upto").alias("_all"))
+    ps = F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("p")
+    wanted = sizes.select(*group_by, "_all", ps)
+    return upto.join(wanted, list(group_by)).filter(F.col("_upto") >= F.col("p") * F.col("_all")).groupBy(*group_by, "p").agg(F.min(value).alias("value"))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from skyward.session import default_parallelism, materialize
 
 ROWS_PER_TASK = 1 << 21
-MAX_PIECES = 512
 
 _BUCKET = "_piece"
 
@@ -62,7 +61,7 @@ def running_sum(
     pieces = 2 * default_parallelism(spark)
     if rows_per_task > 0:
         pieces = max(pieces, math.ceil(n / rows_per_task))
-    pieces = max(2, min(MAX_PIECES, pieces))
+    pieces = max(2, pieces)
     # Range-partition on the full key and store each row's piece with it: the piece numbers rise
     # with the key, equal keys share a piece, and every later branch reads the same assignment.
     cut = materialize(
@@ -148,7 +147,7 @@ def running_max(
     if n <= rows_per_task:
         frame = Window.partitionBy(*partition_by).orderBy(order_by).rangeBetween(Window.unboundedPreceding, upper)
         return df.withColumn(out, F.max(value).over(frame))
-    pieces = max(2, min(MAX_PIECES, max(2 * default_parallelism(spark), math.ceil(n / max(rows_per_task, 1)))))
+    pieces = max(2, 2 * default_parallelism(spark), math.ceil(n / max(rows_per_task, 1)))
     cut = materialize(
         df.repartitionByRange(pieces, *keys).withColumn(_BUCKET, F.spark_partition_id()), "running-max-input"
     )

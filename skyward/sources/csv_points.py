@@ -17,16 +17,22 @@ def read_points(
     """Reads comma-separated point files with a header line from ``path`` (a file, folder or glob).
 
     With ``schema`` the columns are typed as given; otherwise every column is read as a long, which
-    keeps 64-bit ids and coordinates exact (inferring types may pick ints or doubles). Columns are
-    resolved by header name, so a reordered header still gives the right values, and the coordinate
-    columns are checked up front.
+    keeps 64-bit ids and coordinates exact (inferring types may pick ints or doubles). Values that don't
+    fit their type are null. Columns are resolved by header name, so a reordered header still gives the
+    right values, and the coordinate columns are checked up front. All files of a folder need the same
+    header; reading one with another header fails instead of mixing up its columns.
     """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if schema is not None:
-        df = reader.schema(schema).csv(path)
+    names = reader.csv(path).columns
+    text = T.StructType([T.StructField(c, T.StringType()) for c in names])
+    raw = reader.schema(text).option("enforceSchema", False).option("columnPruning", False).csv(path)
+    found = {c.strip().lstrip("\ufeff").lower(): F.trim(F.col(f"`{c}`")) for c in names}
+    if schema is None:
+        df = raw.select(*[value.try_cast("long").alias(name) for name, value in found.items()])
     else:
-        raw = reader.option("inferSchema", False).csv(path)
-        df = raw.select(*[F.trim(F.col(c)).try_cast("long").alias(c.strip().lower()) for c in raw.columns])
+        if missing := [f.name for f in schema if f.name.lower() not in found]:
+            raise ValueError(f"no column {', '.join(missing)} in the header of {path}")
+        df = raw.select(*[found[f.name.lower()].try_cast(f.dataType).alias(f.name) for f in schema])
     select_points(df, None, coords)
     return df
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # Column names of a point file, by number of dimensions.
 FILE_COLUMNS = {2: ["index", "x", "y"], 3: ["index", "x", "y", "z"]}
 
-INTEGER_FIELD = r"^[+-]?[0-9]+$"
+INTEGER_FIELD = r"\A[+-]?[0-9]+\z"
 
 
 def first_uploads(uploads: DataFrame) -> DataFrame:

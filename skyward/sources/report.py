@@ -27,10 +27,15 @@ def point_line(id_col: str, coords: Sequence[str], count_col: str) -> Column:
 
 
 def format_report(counts: DataFrame, group_by: Sequence[str], id_col: str, coords: Sequence[str],
-                  count_col: str = "greater_count") -> DataFrame:
-    """Report lines ``(group..., is_total, line)``: one total line per group and one line per row."""
+                  count_col: str = "greater_count", groups: DataFrame | None = None) -> DataFrame:
+    """Report lines ``(group..., is_total, line)``: one total line per group and one line per row.
+
+    Rows of ``groups`` without counted rows get the total 0."""
     group_by = list(group_by)
-    totals = counts.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n")).select(
+    sizes = counts.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n"))
+    if groups is not None:
+        sizes = groups.select(*group_by).distinct().join(sizes, group_by, "left").fillna(0, ["_n"])
+    totals = sizes.select(
         *group_by, F.lit(True).alias("is_total"), F.concat(F.lit(ELEMENTS_LINE), F.col("_n").cast("string")).alias("line")
     )
     lines = counts.select(*group_by, F.lit(False).alias("is_total"), point_line(id_col, coords, count_col).alias("line"))
