@@ -35,8 +35,9 @@ def _profiles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = 8, fit_rows: int = FIT_ROWS) -> np.ndarray:
     """Centres of word profiles by k-means, from at most ``fit_rows`` different texts."""
-    texts = docs.select(F.xxhash64(text_col).alias("h"), F.substring(F.col(text_col), 1, 5000).alias("t")).where("t is not null")
-    column = texts.dropDuplicates(["h"]).orderBy("h").limit(fit_rows).toArrow().column("t")
+    texts = docs.select(F.xxhash64(text_col).alias("h"), F.col(text_col).alias("t")).where("t is not null")
+    chosen = F.broadcast(texts.select("h").distinct().orderBy("h").limit(fit_rows))
+    column = texts.join(chosen, "h").groupBy("h").agg(F.min("t").alias("t")).orderBy("h").toArrow().column("t")  # copies count once
     x = np.concatenate([np.zeros((0, _FEATURES)), *[_profiles(part)[1] for part in pieces(column)]])
     if len(x) == 0:
         return np.zeros((1, _FEATURES))
