@@ -21,97 +21,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyward.llm.words import texts_of
+from skyward.llm.words import Texts, texts_of
 from skyward.plans.windows import running_sum
 
 #: A shard is closed when it holds this many ids; a document is never divided.
 SHARD_IDS = 1 << 22
-#: Texts of a worker's word cache. It only saves time: words beyond it are encoded again.
-CACHED_WORDS = 2_000_000
+#: Entries of a worker's cache of encoded pieces. It only saves time: pieces beyond it are encoded again.
+CACHED_PIECES = 2_000_000
 _RANK_BITS = 512
-#: Unicode's white space, as byte-level splitting sees it, but for the blank.
-_OTHER_SPACE = "\t\n\r\x0b\x0c\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+_LETTERS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+_OPENS = np.isin(np.arange(256), list(b" \n"))
+#: Bytes with which white space ends, inside and outside ASCII.
+_SPACE_ENDS = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
 
 
 class Encoder:
     """Ids of whole texts, equal to ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer divides a text before every blank that stands between two other characters,
-    whatever follows, so each word is encoded once and then looked up. Texts where this doesn't hold (two
-    white spaces in a row, the name of a special token) and other tokenizers take the plain call."""
+    A byte-level tokenizer always divides a text before white space that follows another character, and
+    between a letter and a mark other than an apostrophe. Texts are cut there, and each different piece is
+    encoded once. Other tokenizers get whole texts."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        told = json.loads(definition)
-        split = told.get("pre_tokenizer") or {}
-        self.by_word = told.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-        self.specials = [x["content"] for x in told.get("added_tokens", [])]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.line_end = self._plain("\n")
-        self.by_word = self.by_word and len(self.line_end) == self.kind.itemsize
-        self.stops = {x: self._plain(x) for x in ".,"}  # letters and a stop after them are encoded apart
-        self.words: dict[str, bytes] = {}  # as they stand after a blank
-        self.starts: dict[str, bytes] = {}  # as they stand after a line end
-
-    def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encodes words as they stand after a blank, many in one call with line ends between."""
-        if len(self.words) + len(words) > CACHED_WORDS:
-            self.words.clear()
+        self.line_end = self._plain(["\n"])[0]
+        told = json.loads(definition)
+        split, added = told.get("pre_tokenizer") or {}, told.get("added_tokens", [])
+        self.divides = (
+            told.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+            and len(self.line_end) == self.kind.itemsize
+            and not any(x["lstrip"] or x["rstrip"] or x["single_word"] or any(map(str.isspace, x["content"])) for x in added)
+        )
+        self.added = [x["content"] for x in added]
+        marks = {*"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"} - {*"".join(self.added)}  # added tokens stay whole
+        self.marks = np.isin(np.arange(256), [ord(x) for x in marks])
+        self.known: dict[bytes, bytes] = {}
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """Where pieces start; a text's start is one."""
+        data = texts.data
+        cut = np.zeros(len(data), bool)
+        cut[1:] = _OPENS[data[1:]] & ~_SPACE_ENDS[data[:-1]] | self.marks[data[1:]] & _LETTERS[data[:-1]]
+        cut[2:] |= _OPENS[data[2:]] & (data[1:-1] >= 0x80) & (data[:-2] >= 0xC3)  # no white space has two bytes from C3 up
+        cut[texts.bounds[:-1][texts.bounds[:-1] < len(data)]] = True
+        return np.flatnonzero(cut)
+
+    def _learn(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of new pieces, with many pieces in one call, a line end before each."""
+        found: dict[bytes, bytes] = {}
+        joined: list[tuple[bytes, str]] = []
+        whole: list[tuple[bytes, str]] = []
+        for piece in pieces:
+            text = piece.decode()
+            rest = text[1:] if text[0] == "\n" else text
+            simple = rest and "\n" not in rest and not rest[-1].isspace() and not rest[:2].isspace() and (rest is text or not rest[0].isspace())
+            simple = simple and not any(x in rest for x in self.added)
+            (joined if simple else whole).append((piece, rest if simple else text))
         end = np.frombuffer(self.line_end, self.kind)[0]
-        stops = {w: w[:-1] for w in words if w[-1] in self.stops and w[-2:-1].isalpha() and "\n" not in w}
-        simple = [w for w in {*words, *stops.values()} - stops.keys() if "\n" not in w and w not in self.words]
-        groups = [simple[i : i + 1000] for i in range(0, len(simple), 1000)]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(["\n ".join(["", *g]) for g in groups], add_special_tokens=False)):
-            ids = np.array(found.ids, self.kind)
-            cuts = np.flatnonzero(ids == end)
-            data, size = ids.tobytes(), self.kind.itemsize
-            self.words.update(zip(group, (data[a:b] for a, b in zip(((cuts + 1) * size).tolist(), [*(cuts[1:] * size).tolist(), len(data)]))))
-        self.words.update((w, self.words[stem] + self.stops[w[-1]]) for w, stem in stops.items())
-        self.words.update((w, self._plain(" " + w)) for w in words if "\n" in w and w not in self.words)
-
-    def _learn_lines(self, words: list[str]) -> None:
-        """Words with single line ends inside: a line end before a letter stands alone, and what follows it is
-        encoded as at the start of a text."""
-        parts = {w: w.split("\n") for w in words if "\n" in w and "\n\n" not in w}
-        new = list({x for p in parts.values() for x in p[1:]} - self.starts.keys())
-        if len(self.starts) + len(new) > CACHED_WORDS:
-            self.starts.clear()
-            new = list({x for p in parts.values() for x in p[1:]})
-        if new:
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(["", *new])], add_special_tokens=False)[0].ids, self.kind)
-            cuts = np.flatnonzero(ids == np.frombuffer(self.line_end, self.kind)[0])
-            self.starts.update(zip(new, (x[1:].tobytes() for x in np.split(ids, cuts)[1:])))
-        self._learn(list({p[0] for p in parts.values()} - self.words.keys()))
-        for w, (first, *rest) in parts.items():
-            self.words[w] = self.words[first] + b"".join(self.line_end + self.starts[x] for x in rest)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of every text as little-endian unsigned integers of type ``kind``."""
-        out: list[bytes] = []
-        for i in range(0, len(texts), 500):
-            part = texts[i : i + 500]
-            split = [t.split(" ") if self._divides(t) else None for t in part]
-            if new := set().union(*(s[1:] for s in split if s)).difference(self.words):
-                self._learn_lines(list(new))
-                self._learn(list(new - self.words.keys()))
-            for text, words in zip(part, split):
-                if words is None:
-                    out.append(self._plain(text))
-                    continue
-                try:
-                    out.append(self._plain(words[0]) + b"".join(map(self.words.__getitem__, words[1:])))
-                except KeyError:  # the cache was emptied meanwhile
-                    out.append(self._plain(text))
-        return out
-
-    def _divides(self, text: str) -> bool:
-        if not self.by_word or text[:1] == " " or text[-1:] == " " or "  " in text or any(s in text for s in self.specials):
-            return False
-        return not any(s in text and (s + " " in text or " " + s in text) for s in _OTHER_SPACE)
+        groups = [joined[i : i + 30] for i in range(0, len(joined), 30)]
+        size = self.kind.itemsize
+        for group, ids in zip(groups, self._plain(["\n".join(["", *[text for _, text in g]]) for g in groups])):
+            cuts = (np.flatnonzero(np.frombuffer(ids, self.kind) == end) * size).tolist()
+            for (piece, _), a, b in zip(group, cuts, [*cuts[1:], len(ids)]):
+                found[piece] = ids[a if piece[0] == 0x0A else a + size : b]
+        found.update(zip([piece for piece, _ in whole], self._plain([text for _, text in whole])))
+        return found
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """The ids of every text as little-endian unsigned integers of type ``kind``. Nulls are empty."""
+        if not self.divides:
+            return self._plain(column.fill_null("").to_pylist())
+        texts = texts_of(column)
+        starts = self._cuts(texts)
+        offsets = np.append(starts, len(texts.data)).astype(np.int64)
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(texts.data)]).dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        new = self._learn([x for x in names if x not in self.known])
+        ids = pa.array([new[x] if x in new else self.known[x] for x in names], pa.large_binary()).take(pieces.indices)
+        if len(self.known) + len(new) > CACHED_PIECES:
+            self.known = {}
+        self.known.update(new)
+        _, ends, data = ids.buffers()
+        if not len(ids):
+            return [b""] * texts.size
+        at = np.frombuffer(ends, np.int64)[np.searchsorted(starts, texts.bounds)].tolist()
+        view = memoryview(data)
+        return [bytes(view[a:b]) for a, b in zip(at, at[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -228,9 +228,9 @@ def _shards(definition: str, end_id: int, most: int, id_type: pa.DataType):
             texts = batch.column(1).cast(pa.large_string()).fill_null("")
             bounds = texts_of(texts).bounds
             i = 0
-            while i < len(texts):  # about 8 MB of text at once
-                j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + (8 << 20), "right")) - 1)
-                ids = [x + end for x in enc.encode(texts[i:j].to_pylist())]
+            while i < len(texts):  # about 16 MB of text at once
+                j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + (16 << 20), "right")) - 1)
+                ids = [x + end for x in enc.encode(texts[i:j])]
                 first = 0
                 for k, x in enumerate(ids):
                     held.append(x)
