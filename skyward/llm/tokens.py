@@ -27,7 +27,7 @@ from skyward.plans.windows import running_sum
 #: A shard is closed when it holds this many ids; a document is never divided.
 SHARD_IDS = 1 << 22
 #: Entries of a worker's cache of encoded pieces. It only saves time: pieces beyond it are encoded again.
-CACHED_PIECES = 2_000_000
+CACHED_PIECES = 1_000_000
 _RANK_BITS = 512
 _LETTERS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 _OPENS = np.isin(np.arange(256), list(b" \n"))
@@ -228,8 +228,8 @@ def _shards(definition: str, end_id: int, most: int, id_type: pa.DataType):
             texts = batch.column(1).cast(pa.large_string()).fill_null("")
             bounds = texts_of(texts).bounds
             i = 0
-            while i < len(texts):  # about 16 MB of text at once
-                j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + (16 << 20), "right")) - 1)
+            while i < len(texts):  # about 8 MB of text at once
+                j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + (8 << 20), "right")) - 1)
                 ids = [x + end for x in enc.encode(texts[i:j])]
                 first = 0
                 for k, x in enumerate(ids):

@@ -32,6 +32,8 @@ LEAST_CONTEXTS = 5
 HELD = 1_000_000
 #: Most labelled texts on which log-likelihood differences are turned into probabilities.
 FIT_ROWS = 20_000
+#: Text whose word pairs are made distinct at once.
+PAIR_BYTES = 1 << 21
 
 
 def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +41,7 @@ def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         labels = batch.column(1).to_numpy()
         done = 0
-        for texts in pieces(pc.utf8_lower(batch.column(0))):
+        for texts in pieces(batch.column(0), PAIR_BYTES, pc.utf8_lower):
             words = words_of(texts, LETTERS_DIGITS)
             word = span_hashes(texts.data, words.starts, words.ends)
             before = np.concatenate([np.zeros(1, np.uint64), word])[: len(word)]
@@ -81,7 +83,7 @@ def _per_word(text: Column, evidence) -> Column:
     @arrow_udf("struct<whole: double, most: double>")
     def compare(column: pa.Array) -> pa.Array:
         whole, most = [np.zeros(0)], [np.zeros(0)]
-        for texts in pieces(pc.utf8_lower(column)):
+        for texts in pieces(column, change=pc.utf8_lower):
             words = words_of(texts, LETTERS_DIGITS)
             total = np.concatenate([[0], np.cumsum(evidence.value.get(span_hashes(texts.data, words.starts, words.ends)))])
             n = np.maximum(words.counts, 1)

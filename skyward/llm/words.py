@@ -7,7 +7,7 @@ running sums, so the work is a few array passes however many words there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
+#: Bytes hashed at once, as a power of two; the arrays for them then fit into a core's cache.
+_BLOCK_BITS = 17
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -69,14 +71,15 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(raw[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def pieces(column: pa.Array, most: int = PIECE_BYTES) -> Iterator[Texts]:
-    """Consecutive runs of whole texts of about ``most`` bytes, which bounds the arrays made from each."""
+def pieces(column: pa.Array, most: int = PIECE_BYTES, change: Callable[[pa.Array], pa.Array] | None = None) -> Iterator[Texts]:
+    """Consecutive runs of whole texts of about ``most`` bytes, which bounds the arrays made from each.
+    ``change`` is applied to each run, so the whole column is never held twice."""
     texts = texts_of(column)
     i = 0
     while i < texts.size:
         j = max(i + 1, int(np.searchsorted(texts.bounds, texts.bounds[i] + most, "right")) - 1)
         cut = texts.bounds[i : j + 1]
-        yield Texts(texts.data[cut[0] : cut[-1]], cut - cut[0])
+        yield texts_of(change(column[i:j])) if change else Texts(texts.data[cut[0] : cut[-1]], cut - cut[0])
         i = j
 
 
@@ -108,14 +111,14 @@ def words_of(texts: Texts, table: np.ndarray) -> Words:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED_BYTES) -> np.ndarray:
-    """A 64-bit hash per span; spans are in order and don't overlap. Worked off in blocks of a megabyte."""
+    """A 64-bit hash per span; spans are in order and don't overlap. Worked off in blocks."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
         low = starts[i]
-        j = max(i + 1, int(np.searchsorted(ends, low + (1 << 20), "right")))
+        j = max(i + 1, int(np.searchsorted(ends, low + (1 << _BLOCK_BITS), "right")))
         length = int(ends[j - 1] - low)
-        up, down = _powers(max(20, length.bit_length()))
+        up, down = _powers(max(_BLOCK_BITS, length.bit_length()))
         total = np.zeros(length + 1, np.uint64)
         np.cumsum(values[data[low : low + length]] * up[:length], out=total[1:])
         out[i:j] = (total[ends[i:j] - low] - total[starts[i:j] - low]) * down[starts[i:j] - low]
