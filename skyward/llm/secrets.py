@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and random-looking strings that only few owners have.
 
-A key that stands in the texts of many owners is an example that they copied; one that a single owner has
-looks live. So every candidate is counted by the different documents and owners that hold it, over the
+A key that stands in the texts of many owners, or in many texts of one, is an example that they copied; one that a
+single owner has in few places looks live. So every candidate is counted by the different documents and owners that hold it, over the
 whole table, before it is judged. All of it is SQL functions and joins.
 """
 
@@ -25,25 +25,26 @@ RANDOM = Kind(
 )
 
 
-def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", most_owners: int = 1) -> DataFrame:
+def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source", most_owners: int = 1, most_documents: int = 10) -> DataFrame:
     """``(<id_col>, base, found, n_live)`` per row of ``docs``: the spans of the fixed patterns; those with
-    random-looking strings that at most ``most_owners`` owners have (kind ``live``), by start; and how many of
-    all spans hold a value that so few owners have.
+    random-looking strings that at most ``most_owners`` owners have, in at most ``most_documents`` different texts
+    (kind ``live``), by start; and how many of all spans hold a value with so few owners and texts.
 
     Rows without an owner count as one more owner. Null and empty texts have no spans. Repeated rows give
     repeated rows and count as one document and owner. Other columns are left out."""
     text = F.col(text_col)
     scanned = materialize(docs.select(
-        F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("_owner"),
+        F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("_owner"), F.xxhash64(text).alias("_text"),
         all_matches(text, KINDS).alias("base"), matches(text, RANDOM, len(KINDS)).alias("more"),
     ), "secrets")
     clear = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"])))
-    held = scanned.select("_row", "_owner", F.explode(F.concat("base", clear)).alias("s"))
+    held = scanned.select("_row", "_owner", "_text", F.explode(F.concat("base", clear)).alias("s"))
     secret = F.when(F.col("s.kind") == "assign", F.regexp_extract("s.value", _ASSIGN, 1)).otherwise(F.col("s.value"))
-    held = held.select("_row", "_owner", "s", F.sha2(secret, 256).alias("key"))
-    # Distinct owners first: a key that a third of all rows hold then has one row per owner.
-    owners = held.select("key", "_owner").distinct().groupBy("key").agg(F.count("*").alias("owners"))
-    live = held.join(owners.where(F.col("owners") <= most_owners).select("key"), "key")
+    held = held.select("_row", "_owner", "_text", "s", F.sha2(secret, 256).alias("key"))
+    # Distinct owners and texts first: their counts then add up in many tasks, also for a key that a third of all rows hold.
+    holders = F.array(F.struct(F.lit(True).alias("owner"), F.col("_owner").alias("name")), F.struct(F.lit(False).alias("owner"), F.col("_text").cast("string").alias("name")))
+    spread = held.select("key", F.inline(holders)).distinct().groupBy("key").agg(F.count_if("owner").alias("owners"), F.count_if(~F.col("owner")).alias("documents"))
+    live = held.join(spread.where((F.col("owners") <= most_owners) & (F.col("documents") <= most_documents)).select("key"), "key")
     per_row = live.groupBy("_row").agg(F.count("*").alias("n_live"), F.collect_list(F.when(F.col("s.kind") == "live", F.col("s"))).alias("added"))
     every = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(SPAN))))
     joined = scanned.select("_row", "_id", "base").join(per_row, "_row", "left")
