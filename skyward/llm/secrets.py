@@ -21,7 +21,7 @@ KINDS = [ASSIGN, ACCESS, HEX]
 
 #: Long runs with small and capital letters and digits, as keys of many services have them.
 RANDOM = Kind(
-    "live", r"(?:\G|(?<![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{20,200}+(?![A-Za-z0-9+/_-])", lambda v: v.rlike("[a-z]") & v.rlike("[A-Z]") & (F.length(F.regexp_replace(v, "[^0-9]", "")) >= 3), lambda t: t.rlike("[0-9]")
+    "live", r"(?:\G|(?<![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{20,}+(?![A-Za-z0-9+/_-])", lambda v: v.rlike("[a-z]") & v.rlike("[A-Z]") & (F.length(F.regexp_replace(v, "[^0-9]", "")) >= 3), lambda t: t.rlike("[0-9]")
 )
 
 
