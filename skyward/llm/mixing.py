@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from skyward.llm.common import BROADCAST_ROWS
 from skyward.llm.words import NOT_BLANK, Texts, pieces, span_hashes, words_of
 from skyward.session import materialize
 
-#: Most values of a dimension with a share of their own; the others share one. It bounds the cells.
-VALUES = 1000
 #: Texts that the topics are fitted on, taken by their hash.
 FIT_ROWS = 4000
 _FEATURES = 256
@@ -88,37 +87,31 @@ def rake(cells: np.ndarray, index: np.ndarray, targets: list[np.ndarray], keep:
     return chance
 
 
-class Mixture:
-    """Keep probabilities by source, language and topic; values without a share of their own are null."""
-
-    def __init__(self, tokens: DataFrame, targets: dict[str, dict[str, float]] | None, power: float, keep: float, values: int):
-        """``tokens`` has ``DIMENSIONS`` as strings and ``n_tokens``, pre-summed or not."""
-        self.known: dict[str, list[str]] = {}
-        shares = []
-        for d in DIMENSIONS:
-            top = tokens.groupBy(d).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), d).limit(values).collect()
-            now = {r[d]: float(r["n"]) for r in top}
-            aim = (targets or {}).get(d) or damped_targets(now, power)
-            self.known[d] = [k for k in now if k in aim]
-            shares.append(np.array([*[aim[k] for k in self.known[d]], 0.0]))
-        cells = tokens.groupBy(*[self.value(d, F.col(d)).alias(d) for d in DIMENSIONS]).agg(F.sum("n_tokens").alias("n")).where("n > 0").collect()
-        index = np.array([[r[d] for r in cells] for d in DIMENSIONS], np.int64).reshape(3, -1)
-        size = np.array([r["n"] for r in cells], float)
-        for share, place in zip(shares, index):  # values without a target keep the share that they have
-            rest = size[place == len(share) - 1].sum() / max(size.sum(), 1)
-            share[:-1] *= (1 - rest) / max(share[:-1].sum(), 1e-12)
-            share[-1] = rest
-        self.cells = [(*map(int, place), float(p)) for place, p in zip(index.T, rake(size, index, shares, keep))]
-
-    def value(self, dimension: str, column: Column) -> Column:
-        """The place of a value among those with a share of their own; the last place is for all others."""
-        known = self.known[dimension]
-        place = F.array_position(F.array(*map(F.lit, known)).cast("array<string>"), column.cast("string")) if known else F.lit(0)
-        return F.when(F.coalesce(place, F.lit(0)) > 0, place - 1).otherwise(len(known)).cast("int")
-
-    def probabilities(self, spark) -> DataFrame:
-        """``(source, lang, topic, probability)`` as places; a row per cell with tokens."""
-        return spark.createDataFrame(self.cells, "m_source int, m_lang int, m_topic int, probability double")
+def cell_of(columns: list[Column]) -> Column:
+    """A 64-bit key of the values in ``DIMENSIONS``, given as strings."""
+    return F.xxhash64(*columns)
+
+
+def keep_probabilities(tokens: DataFrame, targets: dict[str, dict[str, float]] | None, power: float, keep: float) -> DataFrame:
+    """``(cell, probability)`` for every cell of ``tokens``, which has ``DIMENSIONS`` as strings and ``n_tokens``,
+    a row per cell. Every value has its own target; only those that given targets leave out share one."""
+    cells = tokens.where("n_tokens > 0").select(cell_of([F.col(d) for d in DIMENSIONS]).alias("cell"), *DIMENSIONS, "n_tokens").toArrow().combine_chunks()
+    size = cells.column("n_tokens").to_numpy().astype(float)
+    index, shares = [], []
+    for d in DIMENSIONS:
+        coded = pa.array(cells.column(d).to_pylist(), pa.string()).dictionary_encode()
+        names, place = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        aim = (targets or {}).get(d) or damped_targets(dict(zip(names, np.bincount(place, size, len(names)))), power)
+        place = np.where(np.array([k in aim for k in names], bool)[place], place, len(names))
+        share = np.array([*[aim.get(k, 0.0) for k in names], 0.0])
+        rest = size[place == len(names)].sum() / max(size.sum(), 1)  # values without a target keep the share that they have
+        share *= (1 - rest) / max(share.sum(), 1e-12)
+        share[-1] = rest
+        index.append(place)
+        shares.append(share)
+    chance = rake(size, np.array(index), shares, keep)
+    found = tokens.sparkSession.createDataFrame(pa.table({"cell": cells.column("cell"), "probability": pa.array(chance, pa.float64())}))
+    return F.broadcast(found) if len(chance) <= BROADCAST_ROWS else found
 
 
 def draw(id_col: Column, text: Column) -> Column:
@@ -128,22 +121,20 @@ def draw(id_col: Column, text: Column) -> Column:
 
 def mix(
     docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, keep: float = 0.8, power: float = 0.9, topics: int = 8,
-    id_col: str = "doc_id", text_col: str = "text", values: int = VALUES,
+    id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Every row of ``docs`` with all its columns and ``_mix``: ``topic``, ``n_tokens``, ``probability``, ``kept``.
 
     ``targets`` gives token shares by dimension (``source``, ``lang``, ``topic``) and value; a dimension without
-    them gets ``damped_targets`` of its ``values`` largest values. About ``keep`` of all tokens stay. Null values of a dimension count as one value, as do those without a
-    target. Texts without words are kept. Rows with the same id are kept or left together."""
+    them gets ``damped_targets`` of all its values. About ``keep`` of all tokens stay. Null values of a dimension
+    count as one value, as do those that given targets leave out. Texts without words are kept. Rows with the same id are kept or left together."""
     centres = fit_topics(docs, text_col, topics)
     seen = topic_and_size(F.col(text_col), centres)
     sized = docs.select(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), seen.alias("t"))
     tokens = sized.groupBy("source", "lang", F.col("t.topic").cast("string").alias("topic")).agg(F.sum("t.n_tokens").alias("n_tokens"))
-    mixture = Mixture(materialize(tokens, "mixture-tokens"), targets, power, keep, values)
-    cells = F.broadcast(mixture.probabilities(docs.sparkSession))
+    cells = keep_probabilities(materialize(tokens, "mixture-tokens"), targets, power, keep)
     rows = docs.withColumn("_t", seen).withColumn("_u", draw(F.col(id_col), F.col(text_col)))
-    place = {"source": F.coalesce(F.col("source").cast("string"), F.lit("")), "lang": F.coalesce(F.col("lang").cast("string"), F.lit("")), "topic": F.col("_t.topic")}
-    same = [mixture.value(d, place[d]) == F.col(f"m_{d}") for d in DIMENSIONS]
-    joined = rows.join(cells, same, "left").withColumn("_p", F.coalesce("probability", F.lit(1.0)))
+    cell = cell_of([F.coalesce(F.col("source").cast("string"), F.lit("")), F.coalesce(F.col("lang").cast("string"), F.lit("")), F.col("_t.topic").cast("string")])
+    joined = rows.withColumn("_cell", cell).join(cells, F.col("_cell") == cells["cell"], "left").withColumn("_p", F.coalesce("probability", F.lit(1.0)))
     kept = F.struct(F.col("_t.topic").alias("topic"), F.col("_t.n_tokens").alias("n_tokens"), F.col("_p").alias("probability"), (F.col("_u") < F.col("_p")).alias("kept"))
     return joined.select(*[joined[c] for c in docs.columns], kept.alias("_mix"))
