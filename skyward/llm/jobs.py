@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyward.llm.alignment import aligned_documents
 from skyward.llm.common import id_text_hash
 from skyward.llm.mixing import mix
 from skyward.llm.overlap import benchmark_overlap
@@ -18,6 +19,7 @@ from skyward.llm.pii import personal_data_digest
 from skyward.llm.quality import quality_scores
 from skyward.llm.rules import quality_rules
 from skyward.llm.secrets import secrets_digest
+from skyward.llm.shingle_join import similar_documents
 from skyward.llm.simhash import near_duplicates
 from skyward.llm.tokens import read_documents, write_token_shards
 from skyward.llm.toxicity import toxicity_scores
@@ -37,6 +39,12 @@ def tokenizer_definition(folder: str | None = None) -> str:
         return f.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The sentencepiece model in ``folder``, by default the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Writes the ids of all texts as searchable shards and returns, from those files, where each document
     starts, how many ids it has and their CRC-32."""
@@ -106,3 +114,13 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     held_out = id_text_hash(F.col("doc_id")) % 5 == 0
     scores = quality_scores(read_table(spark, base, "documents"), read_table(spark, base, "labels"), ~held_out)
     return _held_out_and_predicted(scores, held_out, 0.3)
+
+
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with the smallest id among those that share at least 85% of their 4-word shingles."""
+    return similar_documents(read_table(spark, base, "documents"))
+
+
+def tokenizers_compared(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of the byte-level and of the sentencepiece vocabulary meet in every document."""
+    return aligned_documents(read_table(spark, base, "documents"), tokenizer_definition(), piece_model())
