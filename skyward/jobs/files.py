@@ -54,21 +54,29 @@ def stage_uploads(spark: SparkSession, base: str, target: str | None = None) ->
 
 def write_point_files(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Every point set as CSV, one folder per set whose part files each have the header; never over existing
-    files. Returns the lines of each set's file."""
+    files. A set without complete rows has a file with the header alone. Returns the lines of each set's file."""
     target = target or scratch_path(spark, "point-files")
     parts = []
     for d in (2, 3):
         rows = points(spark, base, d)
-        parts.append(point_file_lines(rows, ["set_id"], axes(d)).withColumn("dims", F.lit(d)))
-        write_points(rows.na.drop(subset=["index", *axes(d)]), f"{target}/dims={d}", ["index", *axes(d)], partition_by=["set_id"])
+        lines = point_file_lines(rows, ["set_id"], axes(d))
+        parts.append(lines.withColumn("dims", F.lit(d)))
+        complete = rows.na.drop(subset=["index", *axes(d)])
+        write_points(complete, f"{target}/dims={d}", ["index", *axes(d)], partition_by=["set_id"])
+        without_rows = lines.filter("is_header").join(complete.select("set_id").distinct(), "set_id", "left_anti")
+        without_rows.select("set_id", "line").write.mode("append").partitionBy("set_id").text(f"{target}/dims={d}")
     return parts[0].unionByName(parts[1]).select("dims", "set_id", "is_header", "line")
 
 
+def first_files(uploads: DataFrame, dims: int) -> DataFrame:
+    """The uploads of ``dims`` that were the first of their path, whatever its later uploads hold."""
+    return first_uploads(uploads).filter(F.col("accepted") & (F.col("dims") == dims))
+
+
 def file_counts(spark: SparkSession, base: str, dims: int) -> DataFrame:
-    """Points of the first upload of each path among the uploads of ``dims``, each counted against
-    the points of the same file."""
+    """Points of every first upload of ``dims``, each counted against the points of the same file."""
     uploads, lines = _inputs(spark, base)
-    files = first_uploads(uploads.filter(F.col("dims") == dims)).filter(F.col("accepted"))
+    files = first_files(uploads, dims)
     parsed = points_of(parse_point_files(files.select("file_id", "dims"), lines))
     cols = axes(dims)
     rows = parsed.join(files.select("file_id", "path"), on="file_id", how="inner").select("path", "file_id", "index", *cols)
@@ -77,7 +85,7 @@ def file_counts(spark: SparkSession, base: str, dims: int) -> DataFrame:
 
 def _job(spark: SparkSession, base: str, dims: int, target: str | None) -> DataFrame:
     counts = materialize(file_counts(spark, base, dims), f"file-counts-{dims}d")
-    files = first_uploads(_inputs(spark, base)[0].filter(F.col("dims") == dims)).filter("accepted")
+    files = first_files(_inputs(spark, base)[0], dims)
     report = format_report(counts, ["file_id"], "index", axes(dims), groups=files)
     write_report(report, target or scratch_path(spark, f"report-{dims}d"), ["file_id"])
     return counts

@@ -1,4 +1,4 @@
--- Per first upload of each path among the 2D uploads, every point counted against the points of its file
+-- Per path whose first upload is a 2D file, every point counted against the points of its file
 WITH l AS (
   SELECT DISTINCT file_id, line_no, line, regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS text
   FROM point_files),
@@ -7,7 +7,7 @@ h AS (
          l.text IS NOT NULL AND list_sort(list_transform(string_split(l.text, ','), lambda n: lower(trim(n, ' '))))
            = CASE u.dims WHEN 2 THEN ['index', 'x', 'y'] ELSE ['index', 'x', 'y', 'z'] END AS header_ok,
          list_transform(string_split(l.text, ','), lambda n: lower(trim(n, ' '))) AS names
-  FROM (SELECT u.* FROM uploads u WHERE dims = 2 AND file_id = (SELECT arg_min(file_id, (uploaded_at, file_id)) FROM uploads v WHERE v.dims = 2 AND v.path = u.path)) u LEFT JOIN l ON l.file_id = u.file_id AND l.line_no = 1),
+  FROM (SELECT u.* FROM uploads u WHERE dims = 2 AND file_id = (SELECT arg_min(file_id, (uploaded_at, file_id)) FROM uploads v WHERE v.path = u.path)) u LEFT JOIN l ON l.file_id = u.file_id AND l.line_no = 1),
 f AS (
   SELECT l.file_id, l.line_no, l.line, l.text, h.dims, h.header_ok, h.names, string_split(l.text, ',') AS fields
   FROM l JOIN h USING (file_id)),

@@ -58,12 +58,13 @@ def write_first_then_rest(lines: DataFrame, first_flag: str, path: str, group_by
 
 
 def point_file_lines(rows: DataFrame, group_by: Sequence[str], coords: Sequence[str]) -> DataFrame:
-    """CSV lines ``(group..., is_header, line)`` for rows whose index and coordinates are all set."""
+    """CSV lines ``(group..., is_header, line)``: a header for every group of ``rows``, and a line for each row whose
+    index and coordinates are all set."""
     group_by = list(group_by)
     cols = ["index", *coords]
     complete = rows.na.drop(subset=cols)
     header = ",".join(cols)
-    heads = complete.select(*group_by).distinct().select(
+    heads = rows.select(*group_by).distinct().select(
         *group_by, F.lit(True).alias("is_header"), F.lit(header).alias("line")
     )
     body = complete.select(

@@ -3,13 +3,18 @@ flags a wrong one; generated sets are counted like any other."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brute import counts as brute_counts
+from skyward.jobs.audit import audit_stored_counts
+from skyward.jobs.counting import set_counts
+from skyward.operators import count
 from skyward.operators.approx import approx_dominance_count
-from skyward.operators.audit import mismatch_summary, verify_counts
+from skyward.operators.audit import mismatch_summary, recount, verify_counts
 from skyward.operators.count import dominance_count
+from skyward.session import materialize
 from skyward.sources.generate import generate_points
 
 SCHEMA = T.StructType([T.StructField(n, T.LongType()) for n in ("set_id", "index", "x", "y")])
@@ -48,6 +53,30 @@ def test_audit_finds_no_mismatch_in_a_correct_result_and_finds_a_wrong_one(spark
     ] == summary["checked"]
 
 
+@pytest.mark.parametrize("dims", [1, 2, 3])
+def test_recount_matches_brute_force(spark, dims):
+    rnd = random.Random(dims)
+    draw = lambda n: [(g, *[rnd.choice([0, 2**53 + rnd.randint(0, 3), rnd.randint(-40, 40)]) for _ in range(dims)]) for g in (1, 2) for _ in range(n)]
+    rows, data = draw(30), draw(150) + [(2, *[7] * dims)] * 20
+    names = ["x", "y", "z"][:dims]
+    frame = lambda values: spark.createDataFrame(values, ", ".join(f"{c} long" for c in ["g", *names]))
+    found = recount(frame([*rows, (3, *[0] * dims)]), frame(data), names, ["g"]).collect()
+    want = [(g, *p, brute_counts([p], "pareto", [d[1:] for d in data if d[0] == g])[0]) for g, *p in [(g, *map(int, p)) for g, *p in rows]]
+    assert sorted(map(tuple, found)) == sorted([*want, (3, *[0] * dims, 0)])
+
+
+def test_audit_job_reports_a_count_that_went_wrong(spark, data_dir, scratch, monkeypatch, caplog):
+    right = count.dyadic_cells
+    off_by_one = lambda *args, offset=0: right(*args, offset=0)  # ties on an expanded axis are lost
+    monkeypatch.setattr(count, "dyadic_cells", off_by_one)
+    base = f"{data_dir}/sf0.001"
+    stored = materialize(set_counts(spark, base, 2), "wrong-counts")
+    rows = audit_stored_counts(spark, base, stored, f"{scratch}/summary")
+    wrong = rows.where("not ok").count()
+    assert wrong > 0 and f"{wrong} of {rows.count()} audited counts are wrong" in caplog.text
+    assert spark.read.parquet(f"{scratch}/summary").first().mismatches == wrong
+
+
 def test_generated_points_counted_against_brute_force(spark):
     pts = generate_points(spark, 400, [(0, 30), (0, 30)], seed=3)
     out = dominance_count(pts, ["x", "y"]).collect()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyward.jobs import streams
-from skyward.jobs.files import report_csv, write_point_files
+from skyward.jobs.files import dominance_job_2d, dominance_job_3d, report_csv, write_point_files
 from skyward.operators.approx import approx_quantiles
 from skyward.plans.windows import running_sum
 from skyward.sources.csv_points import read_points
@@ -58,6 +58,27 @@ def test_written_point_files_read_back(spark, data_dir, scratch):
         assert Counter(back.collect()) == Counter(rows.filter(F.col("set_id") == set_id).drop("set_id").collect())
 
 
+def test_set_without_complete_rows_has_a_file_with_its_header(spark, scratch):
+    for dims, z in ((2, ""), (3, ", z long")):
+        rows = [(1, 1, 2, 3, 4)[: dims + 2], (2, None, 2, 3, 4)[: dims + 2]]
+        spark.createDataFrame(rows, f"set_id long, index long, x long, y long{z}").write.parquet(f"{scratch}/points_{dims}d.parquet")
+    found = write_point_files(spark, scratch, f"{scratch}/files").where("dims = 2").orderBy("set_id", F.desc("is_header")).collect()
+    assert [(r.set_id, r.line) for r in found] == [(1, "index,x,y"), (1, "1,2,3"), (2, "index,x,y")]
+    assert [r.value for r in spark.read.text(f"{scratch}/files/dims=2/set_id=2").collect()] == ["index,x,y"]
+    assert read_points(spark, f"{scratch}/files/dims=2/*").count() == 1
+
+
+def test_only_the_first_upload_of_a_path_is_counted(spark, scratch):
+    uploads = [(1, "a", 3, "2026-01-01"), (2, "a", 2, "2026-01-02"), (3, "b", 2, "2026-01-03"), (4, "b", 3, "2026-01-04")]
+    spark.createDataFrame(uploads, "file_id long, path string, dims int, at string").selectExpr(
+        "file_id", "path", "dims", "cast(at as timestamp_ntz) uploaded_at"
+    ).write.parquet(f"{scratch}/uploads.parquet")
+    lines = [(i, k + 1, x) for i, _, d, _ in uploads for k, x in enumerate(["index,x,y,z", "1,2,3,4"] if d == 3 else ["index,x,y", "1,2,3"])]
+    spark.createDataFrame(lines, "file_id long, line_no long, line string").write.parquet(f"{scratch}/point_files.parquet")
+    assert [r.file_id for r in dominance_job_2d(spark, scratch).collect()] == [3]
+    assert [r.file_id for r in dominance_job_3d(spark, scratch).collect()] == [1]
+
+
 def test_streams_read_tables_of_part_files(spark, data_dir, scratch):
     _as_folder(spark, data_dir, scratch, "points_2d")
     expected = streams.streaming_dominance_2d(spark, f"{data_dir}/sf0.001")
