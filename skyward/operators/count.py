@@ -22,9 +22,11 @@ holding a third of the table still spreads over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyward.functions.predicates import MODES, complete_rows
 from skyward.operators.cells import bit_width, dyadic_cells
@@ -32,11 +34,23 @@ from skyward.plans.windows import ROWS_PER_TASK, dense_rank_within, running_sum
 from skyward.session import materialize
 
 
-def _internal(df: DataFrame, group_by: Sequence[str], coords: Sequence[str], weight: str | None = None) -> DataFrame:
-    cols = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group_by)] or [F.lit(0).alias("_g0")]
-    cols += [F.col(c).alias(f"_c{i}") for i, c in enumerate(coords)]
-    cols.append((F.col(weight) if weight else F.lit(1)).cast("long").alias("_rw"))
-    return df.select(*cols)
+def _any_value(kind: T.DataType) -> Column:
+    """Some non-null value of a type, to stand for null beside a mark that tells so."""
+    text = "1970-01-01" if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)) else "0"
+    return F.lit(text).cast(kind)
+
+
+def _weighted_points(df: DataFrame, group_by: Sequence[str], coords: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Distinct points ``(_g*, _nulls, _c*, _w)``. Join keys must not be null: a null group value is replaced, and
+    bit i of ``_nulls`` tells that the i-th one was null."""
+    groups = [F.coalesce(F.col(g), _any_value(df.schema[g].dataType)).alias(f"_g{i}") for i, g in enumerate(group_by)]
+    nulls = reduce(lambda a, b: a + b, [F.col(g).isNull().cast("int") * (1 << i) for i, g in enumerate(group_by)], F.lit(0))
+    rows = df.select(
+        *(groups or [F.lit(0).alias("_g0")]), nulls.alias("_nulls"), *[F.col(c).alias(f"_c{i}") for i, c in enumerate(coords)],
+        (F.col(weight) if weight else F.lit(1)).cast("long").alias("_rw"),
+    )
+    keys = [c for c in rows.columns if c != "_rw"]
+    return rows.groupBy(*keys).agg(F.sum("_rw").alias("_w"))
 
 
 # Margin over approximate distinct counts (relative error about 2%) when they serve as size bounds.
@@ -48,7 +62,7 @@ def size_statistics(values: DataFrame, G: list[str], axes: list[str]) -> dict[st
     axis, and of distinct points. They choose the sweep axis and bound the sizes of later steps."""
     cols = [F.approx_count_distinct(a, 0.02).alias(f"v{a}") for a in axes]
     cols += [F.approx_count_distinct(F.xxhash64(*G, a), 0.02).alias(f"g{a}") for a in axes]
-    cols.append(F.count(F.lit(1)).alias("points"))
+    cols += [F.count(F.lit(1)).alias("points"), F.max("_nulls").alias("nulls")]
     row = values.agg(*cols).collect()[0]
     return {k: int(row[k] or 0) for k in row.asDict()}
 
@@ -80,7 +94,7 @@ def rank_table(
     return ranks.withColumn(f"_b{axis}", bit_width(F.col(f"_k{axis}"))).drop(f"_k{axis}")
 
 
-def dominance_count(
+def point_counts(
     queries: DataFrame,
     coords: Sequence[str],
     data: DataFrame | None = None,
@@ -90,20 +104,13 @@ def dominance_count(
     data_group_by: Sequence[str] | None = None,
     mode: str = "pareto",
     directions: Sequence[str] | None = None,
-    out: str = "greater_count",
     sweep: str | None = None,
     data_weight: str | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """For every query row with usable ``coords``, the number of ``data`` rows (default: the query
-    table itself) of the same ``group_by`` group that dominate it.
+    """The count of ``dominance_count`` once per distinct point of a group instead of once per row.
 
-    ``mode``: ``pareto`` (>= on every axis, different on one), ``strict`` (> on every axis) or
-    ``weak`` (>= on every axis, so a point counts itself). ``directions`` holds ``"max"`` or
-    ``"min"`` per axis. Rows with a null or NaN coordinate are left out on both sides; repeated data
-    rows count once per copy, or ``data_weight`` times when that column is given (two-table form).
-    The result has the query's columns plus ``out`` (long).
-    """
+    Columns: ``group_by``, ``coords``, ``weight`` (query rows at the point) and ``count``."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     coords = list(coords)
@@ -117,23 +124,19 @@ def dominance_count(
 
     G = [f"_g{i}" for i in range(max(1, len(group_by)))]
     C = [f"_c{i}" for i in range(len(coords))]
-    q_rows = complete_rows(queries, coords)
     # Distinct weighted points are read by every later branch: write them once.
-    q_points = materialize(
-        _internal(q_rows, group_by, coords).groupBy(*G, *C).agg(F.sum("_rw").alias("_w")), "query-points"
-    )
+    q_points = _weighted_points(complete_rows(queries, coords), group_by, coords)
+    q_points = materialize(q_points.withColumn("_id", F.monotonically_increasing_id()), "query-points")
     if one_table:
         d_points = q_points
         values = q_points
     else:
-        d_rows = complete_rows(data, data_coords)
-        d_points = materialize(
-            _internal(d_rows, data_group_by, data_coords, data_weight).groupBy(*G, *C).agg(F.sum("_rw").alias("_w")),
-            "data-points",
-        )
-        values = q_points.select(*G, *C).unionByName(d_points.select(*G, *C))
+        d_points = materialize(_weighted_points(complete_rows(data, data_coords), data_group_by, data_coords, data_weight), "data-points")
+        values = q_points.drop("_w", "_id").unionByName(d_points.drop("_w"))
 
     stats = size_statistics(values, G, C)
+    if stats["nulls"]:  # only then does the mark cost anything
+        G.append("_nulls")
     # Rank every axis within its group; queries and data share one ranking.
     ranked_q = q_points
     ranked_d = d_points
@@ -159,22 +162,9 @@ def dominance_count(
 
     sweep_key = "_sweep"
     neg = (-F.col(f"_r{sweep_axis}")).alias(sweep_key)
-    types = {f.name: f.dataType for f in q_points.schema.fields}
-    data_side = (
-        d_exp.groupBy(*G, *cell_keys, neg)
-        .agg(F.sum("_w").alias("_W"))
-        .select(
-            *G, *cell_keys, sweep_key, "_W",
-            *[F.lit(None).cast(types[c]).alias(c) for c in C],
-            F.lit(None).cast("long").alias("_qw"),
-            F.lit(False).alias("_is_q"),
-        )
-    )
-    # Query rows carry their point so that per-cell answers can be summed per point afterwards.
-    query_side = q_exp.select(
-        *G, *cell_keys, neg, F.lit(0).cast("long").alias("_W"), *C,
-        F.col("_w").alias("_qw"), F.lit(True).alias("_is_q"),
-    )
+    data_side = d_exp.groupBy(*G, *cell_keys, neg).agg(F.sum("_w").alias("_W"), F.lit(None).cast("long").alias("_id"))
+    # A query row carries only its point's number, by which its answers are summed afterwards.
+    query_side = q_exp.select(*G, *cell_keys, neg, F.lit(0).cast("long").alias("_W"), "_id")
     sweep_rows = data_side.unionByName(query_side)
     # Each point emits at most bits cells per cell axis; queries and data both emit.
     per_point = 1
@@ -185,28 +175,43 @@ def dominance_count(
         sweep_rows, [sweep_key], "_W", [*G, *cell_keys], out="_S", inclusive=(mode != "strict"),
         rows_per_task=rows_per_task, rows_bound=sweep_bound,
     )
-    counts = (
-        swept.filter(F.col("_is_q"))
-        .groupBy(*G, *C)
-        .agg(F.sum("_S").cast("long").alias("_count"), F.max("_qw").alias("_w"))
-    )
+    counts = swept.filter(F.col("_id").isNotNull()).groupBy("_id").agg(F.sum("_S").cast("long").alias("_count"))
+    counts = q_points.join(counts, "_id")
     if mode == "pareto":
-        if one_table:
-            counts = counts.withColumn("_count", F.col("_count") - F.col("_w"))
-        else:
-            same = d_points.select(*G, *C, F.col("_w").alias("_dw"))
-            counts = counts.join(same, on=[*G, *C], how="left").withColumn(
-                "_count", F.col("_count") - F.coalesce("_dw", F.lit(0))
-            ).drop("_dw")
-    counts = counts.drop("_w")
-
-    # Join back to the query rows on (group, coordinates); the query table keeps all its columns.
-    keyed = counts.select(
-        *[F.col(g).alias(f"__g{i}") for i, g in enumerate(G[: len(group_by)])],
-        *[F.col(c).alias(f"__c{i}") for i, c in enumerate(C)],
-        F.col("_count").alias("__count"),
+        equal = F.col("_w")
+        if not one_table:
+            counts = counts.join(d_points.select(*G, *C, F.col("_w").alias("_dw")), on=[*G, *C], how="left")
+            equal = F.coalesce("_dw", F.lit(0))
+        counts = counts.withColumn("_count", F.col("_count") - equal)
+    known = [F.when(F.col("_nulls").bitwiseAND(1 << i) == 0, F.col(f"_g{i}")) if stats["nulls"] else F.col(f"_g{i}") for i in range(len(group_by))]
+    return counts.select(
+        *[value.alias(g) for g, value in zip(group_by, known)], *[F.col(c).alias(name) for c, name in zip(C, coords)],
+        F.col("_w").alias("weight"), F.col("_count").alias("count"),
     )
-    cond = [F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group_by)]
-    cond += [F.col(c) == F.col(f"__c{i}") for i, c in enumerate(coords)]
-    joined = q_rows.join(keyed, on=cond, how="inner")
-    return joined.select(*queries.columns, F.col("__count").alias(out))
+
+
+def join_to_rows(rows: DataFrame, group_by: Sequence[str], coords: Sequence[str], points: DataFrame, value: str, out: str) -> DataFrame:
+    """``rows`` with ``out``, the ``value`` of their point in ``points``; null group values equal each other.
+
+    Only the rows' side can hold a point many times, so adaptive skew handling can split a hot one."""
+    keys = [*group_by, *coords]
+    known = points.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col(value).alias("_value"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) if i < len(group_by) else F.col(k) == F.col(f"_key{i}") for i, k in enumerate(keys)]
+    return rows.join(known, on=cond, how="inner").select(*rows.columns, F.col("_value").alias(out))
+
+
+def dominance_count(
+    queries: DataFrame, coords: Sequence[str], data: DataFrame | None = None, *, group_by: Sequence[str] = (), out: str = "greater_count", **how
+) -> DataFrame:
+    """For every query row with usable ``coords``, the number of ``data`` rows (default: the query
+    table itself) of the same ``group_by`` group that dominate it.
+
+    ``how`` may hold ``mode``: ``pareto`` (>= on every axis, different on one), ``strict`` (> on every axis) or
+    ``weak`` (>= on every axis, so a point counts itself); ``directions`` with ``"max"`` or ``"min"`` per axis;
+    ``data_coords`` and ``data_group_by`` where the data table has other column names; ``data_weight``, a column
+    that tells how often a data row counts; ``sweep``, the coordinate to sweep; and ``rows_per_task``.
+
+    Rows with a null or NaN coordinate are left out on both sides; null group values form one group. The
+    result has the query's columns plus ``out`` (long)."""
+    counts = point_counts(queries, coords, data, group_by=group_by, **how)
+    return join_to_rows(complete_rows(queries, coords), group_by, coords, counts, "count", out)

@@ -115,30 +115,20 @@ def dense_rank_within(
     )
 
 
-def row_positions(
-    df: DataFrame,
-    order_by: Sequence[str],
-    tiebreak: Sequence[str],
-    partition_by: Sequence[str] = (),
-    out: str = "row_pos",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """Gapless 0-based positions in ``order_by`` order; ``tiebreak`` columns make keys unique."""
-    return running_sum(df, [*order_by, *tiebreak], None, partition_by, out=out, rows_per_task=rows_per_task)
-
-
-def running_max(
+def running_best(
     df: DataFrame,
     order_by: str,
     value: str,
     partition_by: Sequence[str] = (),
-    out: str = "running_max",
+    out: str = "best",
+    least: bool = False,
     inclusive: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
     rows_bound: int | None = None,
 ) -> DataFrame:
-    """Adds ``out``: the largest ``value`` over rows of the same group whose numeric ``order_by`` is
-    smaller (``inclusive``: smaller or equal), null when there is none. Split like ``running_sum``."""
+    """Adds ``out``: the largest ``value`` (``least``: the smallest) over rows of the same group whose numeric
+    ``order_by`` is smaller (``inclusive``: smaller or equal), null when there is none. Split like ``running_sum``."""
+    pick, of_both = (F.min, F.least) if least else (F.max, F.greatest)
     partition_by = list(partition_by)
     keys = [*partition_by, order_by]
     upper = Window.currentRow if inclusive else -1
@@ -146,26 +136,23 @@ def running_max(
     n = rows_bound if rows_bound is not None else df.count()
     if n <= rows_per_task:
         frame = Window.partitionBy(*partition_by).orderBy(order_by).rangeBetween(Window.unboundedPreceding, upper)
-        return df.withColumn(out, F.max(value).over(frame))
+        return df.withColumn(out, pick(value).over(frame))
     pieces = max(2, 2 * default_parallelism(spark), math.ceil(n / max(rows_per_task, 1)))
     cut = materialize(
-        df.repartitionByRange(pieces, *keys).withColumn(_BUCKET, F.spark_partition_id()), "running-max-input"
+        df.repartitionByRange(pieces, *keys).withColumn(_BUCKET, F.spark_partition_id()), "running-best-input"
     )
     frame = Window.partitionBy(_BUCKET, *partition_by).orderBy(order_by).rangeBetween(Window.unboundedPreceding, upper)
-    local = cut.withColumn(out, F.max(value).over(frame))
+    local = cut.withColumn(out, pick(value).over(frame))
     totals = (
         cut.groupBy(*partition_by, _BUCKET)
-        .agg(F.max(value).alias("_piece_max"))
+        .agg(pick(value).alias("_piece_best"))
         .withColumn(
             "_piece_offset",
-            F.max("_piece_max").over(
+            pick("_piece_best").over(
                 Window.partitionBy(*partition_by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
             ),
         )
-        .drop("_piece_max")
+        .drop("_piece_best")
     )
     joined = local.join(totals, on=[*partition_by, _BUCKET], how="inner")
-    best = F.when(F.col(out).isNull(), F.col("_piece_offset")).when(
-        F.col("_piece_offset").isNull(), F.col(out)
-    ).otherwise(F.greatest(F.col(out), F.col("_piece_offset")))
-    return joined.withColumn(out, best).drop("_piece_offset", _BUCKET)
+    return joined.withColumn(out, of_both(F.col(out), F.col("_piece_offset"))).drop("_piece_offset", _BUCKET)

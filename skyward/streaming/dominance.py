@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyward.functions.predicates import complete_rows
 from skyward.operators.count import dominance_count
-from skyward.operators.dominance_max import dominance_max_2d
+from skyward.operators.best_dominator import best_dominator
 from skyward.sources.point_files import parse_point_files
 
 DAILY_LATENESS_SECONDS = 6 * 3600
@@ -184,7 +184,7 @@ def merge_counts_by_day(
         touched = rows.filter(F.col("batch") == batch_id).select("set_id").distinct()
         affected = rows.join(touched, on="set_id", how="left_semi").drop("batch")
         counts = dominance_count(affected, ["x", "y"], group_by=["set_id"])
-        latest = dominance_max_2d(counts, ["x", "y"], "loaded_on", ["set_id"], "_latest")
+        latest = best_dominator(counts, ["x", "y"], F.col("loaded_on"), group_by=["set_id"], out="_latest")
         table = latest.select(
             "set_id", "index", "x", "y", "greater_count",
             F.greatest(F.col("loaded_on"), F.coalesce("_latest", "loaded_on")).alias("updated_on"),

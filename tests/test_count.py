@@ -79,6 +79,16 @@ def test_two_tables(spark):
         assert _by_id(dominance_count(q, names, d, mode=mode)) == want
 
 
+def test_null_groups_form_one_group(spark):
+    rows = [(i, g, h, x, y) for i, (g, h, x, y) in enumerate(
+        (g, h, x, y) for g in (None, "", "0", "a") for h in (None, 0) for x in range(3) for y in range(2)
+    )]
+    df = spark.createDataFrame(rows, "id long, g string, h int, x long, y long")
+    want = [sum((g, h) == (g2, h2) and x2 >= x and y2 >= y and (x, y) != (x2, y2) for _, g2, h2, x2, y2 in rows) for _, g, h, x, y in rows]
+    assert _by_id(dominance_count(df, ["x", "y"], group_by=["g", "h"])) == want
+    assert _by_id(dominance_count(df, ["x", "y"], df.where("g is null"), group_by=["g", "h"])) == [w if r[1] is None else 0 for r, w in zip(rows, want)]
+
+
 def test_min_direction_reverses_the_axis(spark):
     df, names = _frame(spark, [(0, 0), (1, 1), (2, 0)])
     out = dominance_count(df, names, directions=["min", "max"])

@@ -56,12 +56,12 @@ def test_composite_keys_with_timestamps(spark):
 
 
 @pytest.mark.parametrize("rows_per_task", [0, 1 << 20])
-def test_running_max_matches_definition(spark, rows_per_task):
-    from skyward.plans.windows import running_max
+def test_running_best_matches_definition(spark, rows_per_task):
+    from skyward.plans.windows import running_best
 
     rows = _rows(seed=9)
     df = spark.createDataFrame(rows, SCHEMA)
-    out = running_max(df, "k", "w", ["g"], out="m", rows_per_task=rows_per_task)
+    out = running_best(df, "k", "w", ["g"], out="m", rows_per_task=rows_per_task)
     got = sorted(((r["g"], r["k"], r["w"], r["m"]) for r in out.collect()), key=repr)
     want = []
     for g, k, w in rows:
