@@ -60,18 +60,19 @@ def _spare(n: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _keys_in_common(n: np.ndarray, percent: int) -> np.ndarray:
-    """How many keys two similar sets share at least, by the size of the smaller one."""
-    return np.minimum(1 + _spare(n, percent), n - _spare(n, percent))
+    """How many keys two similar sets share at least, by the size of the smaller one. More of them tell more
+    sets without a partner, but make each set offer more keys."""
+    return np.minimum(1 + _spare(n, percent) // 2, n - _spare(n, percent))
 
 
 def _sets(text: Column, width: int, keys_for: int | None = None) -> Column:
-    """``struct<n, digest, tokens, needed>``: the number of distinct shingles, a digest of their set, and its
-    tokens in ascending order.
+    """``struct<n, digest, short, tokens, needed>``: the number of distinct shingles, a digest of their set, its
+    first 64 bits, and the tokens in ascending order.
 
     With ``keys_for``, a percentage, only the first tokens: those among which similar sets share ``needed``
     or more."""
 
-    @arrow_udf("struct<n: long, digest: binary, tokens: array<long>, needed: long>")
+    @arrow_udf("struct<n: long, digest: binary, short: long, tokens: array<long>, needed: long>")
     def make(column: pa.Array) -> pa.Array:
         counts, lengths, digests, tokens = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [np.zeros(0, np.uint64)]
         for texts in pieces(column):
@@ -87,22 +88,28 @@ def _sets(text: Column, width: int, keys_for: int | None = None) -> Column:
         ends = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(tokens).view(np.int64)))
         return pa.StructArray.from_arrays(
-            [pa.array(n), pa.array(digests, pa.binary()), lists, pa.array(needed)], ["n", "digest", "tokens", "needed"]
+            [pa.array(n), pa.array(digests, pa.binary()), pa.array(np.frombuffer(b"".join(digests), np.int64)[::2]), lists, pa.array(needed)],
+            ["n", "digest", "short", "tokens", "needed"],
         )
 
     return make(text)
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """``(node, root)``: groups of sets outside which no set has a partner; sets without one are left out."""
-    keyed = sets.select("set", "needed", F.explode("tokens").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-    mine = keyed.join(shared, "key").groupBy("set", "needed").agg(F.array_sort(F.collect_list(F.struct("sets", "key"))).alias("keys"))
+def _candidates(made: DataFrame) -> DataFrame:
+    """``(short, root)``: groups of sets outside which no set has a partner; sets without one are left out.
+
+    Sets go by the first 64 bits of their digests. Should two sets share them, both are candidates wherever
+    one is. Copies share all keys with each other, which keeps them here without making a group."""
+    keyed = made.select("short", F.explode("tokens").alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    mine = keyed.join(shared, "key").groupBy("short").agg(F.array_sort(F.collect_set(F.struct("texts", "key"))).alias("keys"))
+    needed = made.groupBy("short").agg(F.min("needed").alias("needed"))
     # Of two lists that share so many keys, the rarest ones up to this place share one.
     rarest = F.slice("keys", 1, (F.size("keys") - F.col("needed") + 1).cast("int"))
-    meeting = materialize(mine.where(F.size("keys") >= F.col("needed")).select("set", F.explode(rarest.getField("key")).alias("key")), "shingle-meetings")
-    first = meeting.groupBy("key").agg(F.min("set").alias("first"))
-    return components(meeting.join(first, "key").select(F.col("set").alias("a"), F.col("first").alias("b")))
+    enough = mine.join(needed, "short").where(F.size("keys") >= F.col("needed"))
+    meeting = materialize(enough.select("short", F.explode(rarest.getField("key")).alias("key")), "shingle-meetings")
+    first = meeting.groupBy("key").agg(F.min("short").alias("first"))
+    return components(meeting.join(first, "key").select(F.col("short").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "short")
 
 
 def _search(percent: int):
@@ -163,10 +170,9 @@ def similar_documents(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     made = texts.select("id", _sets(F.col("text"), width, percent).alias("s")).select("id", "s.*")
     made = materialize(made.withColumn("row", F.monotonically_increasing_id()), "shingle-keys")
-    classes = made.where("n > 0").groupBy("digest").agg(F.min("row").alias("set"), F.min("id").alias("least"), F.max("n").alias("n"))
+    classes = made.where("n > 0").groupBy("digest").agg(F.min("row").alias("set"), F.min("id").alias("least"), F.max("n").alias("n"), F.min("short").alias("short"))
     classes = materialize(classes, "shingle-sets")
-    sets = made.join(classes.select(F.col("set").alias("row")), "row").withColumnRenamed("row", "set")
-    members = classes.join(_candidates(sets).withColumnRenamed("node", "set"), "set").select("digest", "set", "n", "root")
+    members = classes.join(_candidates(made.where("n > 0")), "short").select("digest", "set", "n", "root")
     links = materialize(_links(texts, members, width, percent, group_tokens), "shingle-links")
     rooted = classes.join(components(links).withColumnRenamed("node", "set"), "set", "left").select("digest", "least", F.coalesce("root", "set").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("digest", "component_id")
