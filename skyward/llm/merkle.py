@@ -19,6 +19,8 @@ from skyward.session import materialize
 #: Nodes that one digest covers, and those that a shuffle brings together: two levels of them.
 FAN = 8
 RUN = FAN * FAN
+#: Most groups whose sizes and roots are sent to every executor, at about 200 bytes each.
+BROADCAST_GROUPS = 200_000
 #: The bitmap word of rows without an id; it lies before all others.
 _NO_ID = -(1 << 58)
 
@@ -132,17 +134,19 @@ def with_proofs(leaves: DataFrame, id_col: str, group_col: str, leaf_col: str =
     that share an id follow each other by digest. An empty table has no root and gives no rows."""
     known = leaves.select(F.col(group_col).cast("string").alias("_name")).distinct()
     groups = materialize(dense_rank_within(known, ["_name"], out="g"), "manifest-groups")
+    n_groups = groups.count()
+    of_groups = F.broadcast if n_groups <= BROADCAST_GROUPS else lambda df: df  # a large group's rows stay where they are
     keyed = leaves.withColumnsRenamed({c: f"c{i}" for i, c in enumerate(leaves.columns)})
     at = {c: f"c{i}" for i, c in enumerate(leaves.columns)}
-    keyed = keyed.join(groups, keyed[at[group_col]].cast("string").eqNullSafe(F.col("_name"))).drop("_name")
+    keyed = keyed.join(of_groups(groups), keyed[at[group_col]].cast("string").eqNullSafe(F.col("_name"))).drop("_name")
     rows = keyed.withColumn("id", F.col(at[id_col]).cast("long")).withColumn("leaf", F.col(at[leaf_col]))
     placed = materialize(_places(rows).withColumnRenamed("leaf", "digest"), "manifest-leaves")
     sizes = placed.groupBy("g").agg((F.max("pos") + 1).alias("n"))
-    most, n_groups = sizes.agg(F.coalesce(F.max("n"), F.lit(1)), F.count("*")).collect()[0]
-    steps = _steps(placed.join(sizes, "g"), most)
+    most = sizes.agg(F.coalesce(F.max("n"), F.lit(1))).first()[0]
+    steps = _steps(placed.join(of_groups(sizes), "g"), most)
     tops = steps.groupBy(F.col("g").alias("pos")).agg(F.min("top").alias("digest"))
     upper = _steps(tops.select(F.lit(0).alias("g"), "pos", "digest", F.lit(n_groups).cast("long").alias("n")), n_groups)
     upper = upper.select(F.col("pos").alias("g"), F.col("top").alias("_root"), F.col("path").alias("_upper"))
-    return steps.join(upper, "g").select(
+    return steps.join(of_groups(upper), "g").select(
         *[F.col(at[c]).alias(c) for c in leaves.columns], F.col("top").alias("_subroot"), "_root", F.concat("path", "_upper").alias("_path")
     )
