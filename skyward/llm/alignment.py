@@ -1,8 +1,9 @@
 """How two tokenizers divide the same texts: groups of tokens with common ends, and which ids stand for which.
 
-Both tokenizers end a token before a blank that follows anything but white space, so texts are cut there and
-each different stretch is aligned once per worker. Inside a stretch, a common end near the middle is sought
-by bisection, then both halves are treated alike; a part without a common end is a group.
+Both tokenizers end a token before a blank or line end that follows anything but white space, and between a
+letter and a mark. Texts are cut there, and each different stretch is aligned once per worker. Inside a stretch,
+a common end near the middle is sought by bisection, then both halves are treated alike; a part without a common
+end is a group.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ import os
 import re
 from bisect import bisect_left
 from functools import lru_cache
+from hashlib import sha256
 from itertools import accumulate
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +30,17 @@ from tokenizers import Tokenizer
 from skyward.llm.words import Texts, sums, texts_of
 from skyward.session import materialize
 
-#: Most different stretches that a worker remembers; it only saves time.
-STRETCHES = 400_000
+#: Different stretches that a worker remembers at least, and at most twice as many; it only saves time.
+STRETCHES = 150_000
 #: Text aligned at once.
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
+#: Marks that a byte-level tokenizer never joins to a letter before them; an apostrophe can be.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Most pairs of ids whose counts are sent to every executor, at about 60 bytes each.
 BROADCAST_PAIRS = 2_000_000
 #: Bytes with which white space can end, inside and outside ASCII.
 _SPACE_ENDS = np.isin(np.arange(256), [*range(0x09, 0x0E), *range(0x1C, 0x21), *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_OPENS, _LETTERS = (np.isin(np.arange(256), list(x.encode())) for x in (" \n", ascii_letters))
 
 
 def common_groups(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -71,6 +77,8 @@ class Aligned(NamedTuple):
 
 def aligned(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int], ids_b: int) -> Aligned:
     """``a1,a2|b1;a3|b2,b3`` for the ids of each group, and every pair of overlapping tokens as ``a * ids_b + b``."""
+    if len(a) == 1 or len(b) == 1:
+        return Aligned(f"{','.join(map(str, a))}|{','.join(map(str, b))};", len(a), len(b), 1, [x * ids_b + y for x in a for y in b])
     parts, i, j = [], 0, 0
     for x, y in common_groups(a_ends, b_ends):
         parts.append(f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}")
@@ -106,17 +114,23 @@ class Aligner:
         split = told.get("pre_tokenizer") or {}
         self.divides = (
             told.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True)
-            and not split.get("add_prefix_space") and not any(re.search("[^▁]▁", x) for x in names)
+            and not split.get("add_prefix_space") and not any(re.search("[^▁]▁|\n", x) for x in names)
         )
+        joined = {mark for x in names for mark in re.findall("(?<=[A-Za-z])[^A-Za-z]", x)}
+        self.marks = np.isin(np.arange(256), [ord(x) for x in {*MARKS} - joined])
         self.known: dict[bytes, Aligned | None] = {}
+        self.older: dict[bytes, Aligned | None] = {}
 
     def _learn(self, stretches: list[bytes]) -> None:
-        """Aligns stretches, each of which starts with a blank; None where a tokenizer changes the text."""
+        """Aligns new stretches; None where a tokenizer changes the text.
+
+        The model puts a blank before each text, which stands for that of the stretch. Another stretch follows a
+        line end, which is always a token of its own, so that both can be taken off."""
         texts = [x.decode() for x in stretches]
         ids_a = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        ids_b = self.b.encode([x[1:] for x in texts], num_threads=1)
+        ids_b = self.b.encode([x[1:] if x[0] == " " else f"\n{x}" for x in texts], num_threads=1)
         for stretch, a, b in zip(stretches, ids_a, ids_b):
-            b = b or [self.blank]  # the model adds no blank to an empty text
+            b = (b or [self.blank]) if stretch[0] == 0x20 else b[2:]  # an empty text gets no blank
             of_a, of_b = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
             same = b"".join(of_a) == stretch == b"".join(of_b)
             ends = [list(accumulate(map(len, x))) for x in (of_a, of_b)]
@@ -126,14 +140,14 @@ class Aligner:
         """Where stretches start; a text's start is one."""
         data, cut = texts.data, np.zeros(len(texts.data), bool)
         if self.divides:
-            cut[1:] = (data[1:] == 0x20) & ~_SPACE_ENDS[data[:-1]]
-            cut[2:] |= (data[2:] == 0x20) & (data[1:-1] >= 0x80) & (data[:-2] >= 0xC3)  # no white space has two bytes from C3 up
+            cut[1:] = _OPENS[data[1:]] & ~_SPACE_ENDS[data[:-1]] | self.marks[data[1:]] & _LETTERS[data[:-1]]
+            cut[2:] |= _OPENS[data[2:]] & (data[1:-1] >= 0x80) & (data[:-2] >= 0xC3)  # no white space has two bytes from C3 up
         cut[texts.bounds[:-1]] = True
         return np.flatnonzero(cut)
 
-    def align(self, column: pa.Array) -> pa.StructArray:
-        """``ALIGNMENT`` for each text. A text that is null, empty, or given back changed by a tokenizer has no
-        tokens."""
+    def align(self, column: pa.Array, digest: bool = False) -> pa.StructArray:
+        """``ALIGNMENT`` for each text, with ``digest`` the SHA-256 of its groups instead of them. A text that is
+        null, empty, or given back changed by a tokenizer has no tokens."""
         filled = column.cast(pa.large_string()).fill_null("")
         texts = texts_of(pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), filled, pa.scalar("", pa.large_string())))
         starts = self._starts(texts)
@@ -141,7 +155,8 @@ class Aligner:
         every = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(texts.data)]).dictionary_encode()
         names, code = every.dictionary.to_pylist(), every.indices.to_numpy()
         if len(self.known) > STRETCHES:
-            self.known = {}
+            self.known, self.older = {}, self.known
+        self.known.update((x, self.older[x]) for x in names if x in self.older and x not in self.known)
         self._learn([x for x in names if x not in self.known])
         told = [self.known[x] or Aligned("", 0, 0, 0, []) for x in names]
         first = np.searchsorted(starts, texts.bounds)
@@ -155,7 +170,8 @@ class Aligner:
         pair_at, values = pairs.offsets.to_numpy()[first], pairs.values.to_numpy()
         joined, unique, times = [], [], []
         for i, empty in enumerate(none.tolist()):
-            joined.append("" if empty else bytes(memoryview(data)[text_at[i] : text_at[i + 1] - 1]))
+            told_groups = memoryview(data)[text_at[i] : text_at[i + 1] - 1] if not empty else b""
+            joined.append(sha256(told_groups).hexdigest() if digest and not empty else str(told_groups, "ascii"))
             found = np.unique(values[:0] if empty else values[pair_at[i] : pair_at[i + 1]], return_counts=True)
             unique.append(found[0])
             times.append(found[1])
@@ -177,9 +193,10 @@ def aligner(tokenizer_json: str, model: bytes) -> Aligner:
     return Aligner(tokenizer_json, model)
 
 
-def alignment(text: Column, tokenizer_json: str, model: bytes) -> Column:
+def alignment(text: Column, tokenizer_json: str, model: bytes, digest: bool = False) -> Column:
     """Both tokenizers' tokens of a blank and the text, cut at their common ends: how many tokens of each, groups
-    and links there are, the ids of every group as text, and each linked pair of ids with how often it occurs."""
+    and links there are, the ids of every group as text (``digest``: the SHA-256 of that text; empty without tokens),
+    and each linked pair of ids with how often it occurs."""
 
     @arrow_udf(ALIGNMENT)
     def align(column: pa.Array) -> pa.Array:
@@ -188,9 +205,9 @@ def alignment(text: Column, tokenizer_json: str, model: bytes) -> Column:
         parts, i = [], 0
         while i < len(column):
             j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + PART_BYTES, "right")) - 1)
-            parts.append(own.align(column[i:j]))
+            parts.append(own.align(column[i:j], digest))
             i = j
-        return pa.concat_arrays(parts) if parts else own.align(column)
+        return pa.concat_arrays(parts) if parts else own.align(column, digest)
 
     return align(text)
 
@@ -203,9 +220,8 @@ def aligned_documents(docs: DataFrame, tokenizer_json: str, model: bytes, id_col
     (over all links, the number of documents that hold the pair). Null and empty texts, and texts that either
     tokenizer gives back changed, have no tokens: zeros. Repeated rows count each and give repeated rows; other
     columns are left out. An empty table gives no rows."""
-    made = docs.select(F.col(id_col).alias("id"), alignment(F.col(text_col), tokenizer_json, model).alias("s")).select("id", "s.*")
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    made = materialize(made.withColumn("groups", digest).withColumn("row", F.monotonically_increasing_id()), "aligned")
+    made = docs.select(F.col(id_col).alias("id"), alignment(F.col(text_col), tokenizer_json, model, digest=True).alias("s")).select("id", "s.*")
+    made = materialize(made.withColumn("row", F.monotonically_increasing_id()), "aligned")
     ids_b = SentencePieceProcessor(model_proto=model).get_piece_size()
     counts = made.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("docs"))
     counts = counts.withColumn("a", F.floor(F.col("pair") / ids_b))
