@@ -1,9 +1,10 @@
-"""Personal data: fixed patterns, and identifiers found by the labels that stand before known ones.
+"""Personal data: fixed patterns, and identifiers found by the words that stand before known ones.
 
-What the fixed patterns find are the seeds. A label such as ``Kontakt:`` that stands before many different
-seeds is a pattern of its own, and what else stands behind it is then an identifier too. Labels and the
-values behind them form a graph; scores go back and forth over it a few times, so a label gains from values
-that other good labels also introduce. All of it is SQL functions and joins.
+What the fixed patterns find are the seeds. The one to three words before them, such as ``Kontakt:`` or ``reach me
+at``, are labels. One that stands before many different seeds is a pattern of its own, and what else stands behind
+it is then an identifier too; a single word needs a colon or the like to count, and the longest known label before
+a value decides. Labels and the values behind them form a graph; scores go back and forth over it a few times, so a
+label gains from values that other good labels also introduce. All of it is SQL functions and joins.
 """
 
 from __future__ import annotations
@@ -42,16 +43,20 @@ CARD = Kind(
 PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(digits(v)).between(10, 15), lambda t: t.contains("+"))
 KINDS = [EMAIL, IP, CARD, PHONE]
 
-_LABELLED = r"(?<![\p{L}\p{N}_-])([\p{L}_-]{2,40}\x20?[:=#])\x20*([\p{L}\p{N}+@(][^\s\"',;<>]{4,80})"
-#: A word, a colon or the like, and a value with a digit or an at sign.
-LABELLED = Kind("context", _LABELLED, lambda v: F.regexp_extract(v, _LABELLED, 2).rlike("[0-9@]"), lambda t: t.rlike("[:=#]"))
+_WORD = r"[\p{L}_-]++"
+_VALUE = r"(?=[^\s\"',;<>]*[0-9@])[\p{L}\p{N}+@(][^\s\"',;<>]*(?:\x20[0-9(][0-9()/.-]*)*(?<=[\p{L}\p{N}])"
+_LABELLED = rf"(?<![\p{{L}}\p{{N}}_-])((?:{_WORD}[:=#]?+\x20++){{0,2}}{_WORD}(?:\x20?[:=#])?+)(?:(?<=[:=#])\x20*+|\x20++)({_VALUE})"
+#: One to three words, and a value with a digit or an at sign, which goes on over blanks between groups of digits.
+LABELLED = Kind("context", _LABELLED, lambda v: F.length(F.regexp_extract(v, _LABELLED, 2)) >= 5, lambda t: t.rlike("[0-9@]"))
 
 
 def _label_scores(edges: DataFrame, rounds: int, least: int) -> DataFrame:
     """``(label, score)`` from ``edges(label, value, seed)``: the mean belief in the values behind a label.
 
     Belief is 1 for seeds; for other values it is the mean score of their labels. Labels of under ``least``
-    different seeds score nothing."""
+    different seeds score nothing; those of under ``least`` different values are left out."""
+    known = edges.groupBy("label").agg(F.count("*").alias("values")).where(F.col("values") >= least).select("label")
+    edges = edges.join(known, "label")
     belief = edges.select("label", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(0.0).alias("belief"))
     labels = None
     for i in range(rounds):
@@ -67,7 +72,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spans that labels add (kind ``context``), each by start.
 
     A label adds spans if it stands before at least ``least_seeds`` different seeds in the whole table and
-    scores ``least_score`` or more. Null and empty texts have no spans. Repeated rows give repeated rows, and
+    scores ``least_score`` or more. Values are taken whole, however long they are. Null and empty texts have no spans. Repeated rows give repeated rows, and
     their values count once. Other columns are left out."""
     text = F.col(text_col)
     scanned = materialize(docs.select(
@@ -75,13 +80,18 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ), "personal-data")
     value = F.regexp_extract("s.value", _LABELLED, 2)
     near = scanned.where(F.size("labelled") > 0).select("_row", "base", F.explode("labelled").alias("s"))
-    near = near.select("_row", "base", F.lower(F.regexp_extract("s.value", _LABELLED, 1)).alias("label"), value.alias("value"), (F.col("s.end") - F.length(value)).alias("start"), F.col("s.end").alias("end"))
+    words = F.split(F.lower(F.regexp_extract("s.value", _LABELLED, 1)), r"\x20+(?![:=#])")
+    near = near.select("_row", "base", words.alias("words"), value.alias("value"), (F.col("s.end") - F.length(value)).alias("start"), F.col("s.end").alias("end"))
     overlaps = F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start")))
-    near = near.withColumn("seed", overlaps).drop("base")
+    last = F.transform(F.sequence(F.lit(1), F.size("words")), lambda n: F.array_join(F.slice("words", -n, n), " "))
+    near = near.withColumn("seed", overlaps).select("_row", "value", "start", "end", "seed", F.explode(last).alias("label"))
+    near = near.where(F.col("label").rlike(r"[:=#]$|\x20"))
     edges = materialize(near.groupBy("label", "value").agg(F.max("seed").alias("seed")), "personal-data-labels")
-    good = _label_scores(edges, rounds, least_seeds).where(F.col("score") >= least_score).select("label")
+    scored = near.where(~F.col("seed")).join(_label_scores(edges, rounds, least_seeds), "label")
+    longest = F.max_by("score", F.length("label"))
+    sure = scored.groupBy("_row", "start", "end", "value").agg(longest.alias("score")).where(F.col("score") >= least_score)
     span = F.struct(F.col("start").cast("int").alias("start"), F.lit(len(KINDS)).alias("rank"), F.col("end").cast("int").alias("end"), F.lit("context").alias("kind"), F.col("value").alias("value"))
-    added = near.where(~F.col("seed")).join(good, "label").groupBy("_row").agg(F.collect_list(span).alias("added"))
+    added = sure.groupBy("_row").agg(F.collect_list(span).alias("added"))
     every = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(SPAN))))
     return scanned.drop("labelled").join(added, "_row", "left").select(F.col("_id").alias(id_col), "base", every.alias("found"))
 
