@@ -42,8 +42,7 @@ def streaming_windowed_watermark(spark: SparkSession, base: str, state: str | No
 def ingest_uploads_stream(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
     state = state or scratch_path(spark, "stream-ingest")
     schema = read_table(spark, base, "uploads").schema
-    lines = read_table(spark, base, "point_files")
-    ingest_uploads(spark, _table(base, "uploads"), lines, state, schema).awaitTermination()
+    ingest_uploads(spark, _table(base, "uploads"), _table(base, "point_files"), state, schema).awaitTermination()
     return ingested_points(spark, state)
 
 

@@ -16,10 +16,11 @@ Rules:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyward.sources.tables import read_if_present
+
 # Column names of a point file, by number of dimensions.
 FILE_COLUMNS = {2: ["index", "x", "y"], 3: ["index", "x", "y", "z"]}
 
@@ -156,7 +157,5 @@ def stage_files(uploads: DataFrame, point_files: DataFrame, target: str) -> Data
 
 def _staged_paths(spark, target: str) -> DataFrame | None:
     """Paths already staged under ``target``, or None when nothing is staged there yet."""
-    try:
-        return spark.read.parquet(target).select("path").distinct()
-    except AnalysisException:
-        return None
+    staged = read_if_present(spark, target)
+    return None if staged is None else staged.select("path").distinct()

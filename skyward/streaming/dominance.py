@@ -8,7 +8,6 @@ twice, and the checkpoint makes a restarted query resume after the last committe
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +16,7 @@ from skyward.functions.predicates import complete_rows
 from skyward.operators.count import dominance_count
 from skyward.operators.best_dominator import best_dominator
 from skyward.sources.point_files import parse_point_files
+from skyward.sources.tables import read_if_present
 
 DAILY_LATENESS_SECONDS = 6 * 3600
 
@@ -38,11 +38,8 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 def _stored(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
     """The rows of all committed batches in ``folder`` (those before ``before`` when given), or
     None before the first batch is written."""
-    try:
-        df = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    if before is not None:
+    df = read_if_present(spark, folder)
+    if df is not None and before is not None:
         df = df.filter(F.col("batch") < before)
     return df
 
@@ -124,7 +121,7 @@ def keep_daily_counts(
 
 
 def ingest_uploads(
-    spark: SparkSession, uploads_source: str, point_files: DataFrame, state: str, schema, available_now: bool = True,
+    spark: SparkSession, uploads_source: str, lines_source: str, state: str, schema, available_now: bool = True,
     file_glob: str | None = None,
 ) -> StreamingQuery:
     """Streams the uploads catalogue and appends the points of each newly seen path exactly once.
@@ -132,6 +129,9 @@ def ingest_uploads(
     The first upload of a path (``uploaded_at``, then ``file_id``) is parsed; later uploads of the
     same path, in this batch or any earlier one, are refused. Points go to ``state/points``, lines
     that give none to ``state/quarantine``, refusals to ``state/refused``.
+
+    The lines are looked up in the table ``lines_source`` as it is at the time of each batch. An upload without
+    lines keeps its path and waits in ``state/waiting``; the first batch after its lines have come ingests it.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -145,8 +145,14 @@ def ingest_uploads(
             accepted = accepted.join(earlier.select("path"), on="path", how="left_anti")
         accepted = accepted.select("file_id", "path", "dims")
         refused = uploads.join(accepted.select("file_id"), on="file_id", how="left_anti").select("file_id", "path")
-        lines = point_files.join(accepted.select("file_id"), on="file_id", how="left_semi")
-        parsed = parse_point_files(accepted, lines)
+        waiting = _stored(spark, f"{state}/waiting", before=batch_id)
+        due = accepted
+        if waiting is not None:  # each batch stores all that still wait after it
+            due = due.unionByName(waiting.filter(F.col("batch") == batch_id - 1).select("file_id", "path", "dims"))
+        lines = spark.read.parquet(lines_source).join(due.select("file_id"), on="file_id", how="left_semi")
+        arrived = due.join(lines.select("file_id").distinct(), on="file_id", how="left_semi")
+        _write_batch(due.join(lines.select("file_id").distinct(), on="file_id", how="left_anti"), f"{state}/waiting", batch_id)
+        parsed = parse_point_files(arrived, lines)
         points = parsed.filter(F.col("is_point")).select("file_id", "line_no", "dims", "index", "x", "y", "z")
         _write_batch(points, f"{state}/points", batch_id)
         _write_batch(parsed.filter(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason"),

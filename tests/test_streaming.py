@@ -28,7 +28,7 @@ def test_counts_survive_restarts(spark, data_dir, scratch):
 def test_ingest_appends_each_file_once(spark, data_dir, scratch):
     base = f"{data_dir}/sf0.001"
     uploads = spark.read.parquet(f"{base}/uploads.parquet")
-    lines = spark.read.parquet(f"{base}/point_files.parquet")
+    lines = f"{base}/point_files.parquet"
     source = f"{scratch}/uploads"
     uploads.write.parquet(f"{source}/one")
     state = f"{scratch}/ingest"
@@ -38,6 +38,34 @@ def test_ingest_appends_each_file_once(spark, data_dir, scratch):
     assert got.count() == got.select("file_id", "line_no").distinct().count() > 0
 
 
+def test_uploads_wait_for_lines_that_come_late(spark, scratch):
+    def upload(part, file_id, path):
+        row = spark.createDataFrame([(file_id, path, 2)], "file_id long, path string, dims int")
+        row.withColumn("uploaded_at", F.lit("2026-01-01").cast("timestamp_ntz")).write.parquet(f"{scratch}/uploads/{part}")
+
+    def deliver(file_id):
+        rows = [(file_id, 1, "index,x,y"), (file_id, 2, f"{file_id},5,6"), (file_id, 3, "bad")]
+        spark.createDataFrame(rows, "file_id long, line_no long, line string").write.mode("append").parquet(f"{scratch}/lines")
+
+    def ingest():
+        schema = spark.read.parquet(f"{scratch}/uploads/*").schema
+        ingest_uploads(spark, f"{scratch}/uploads", f"{scratch}/lines", f"{scratch}/state", schema).awaitTermination()
+        return sorted(r.file_id for r in ingested_points(spark, f"{scratch}/state").collect())
+
+    deliver(1)
+    upload("a", 1, "one")
+    upload("b", 2, "two")
+    assert ingest() == [1]
+    upload("c", 3, "two")  # refused: the waiting upload was first
+    assert ingest() == [1]
+    deliver(2)
+    deliver(3)
+    deliver(4)
+    upload("d", 4, "four")
+    assert ingest() == [1, 2, 4]
+    assert sorted(r.file_id for r in spark.read.parquet(f"{scratch}/state/refused").collect()) == [3]
+
+
 def test_daily_windows_drop_rows_behind_the_watermark(spark, scratch):
     """A second batch with rows made long before the first batch's latest made_at: those rows are
     kept aside as late and do not count; rows within the lateness still count in their day."""
