@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyward.jobs.counting import set_counts
-from skyward.operators.skyline import count_histogram, count_summary, k_skyband, skyline, top_counts
+from skyward.operators.skyline import count_histogram, count_summary, k_skyband, representatives, skyline, top_counts
 from skyward.sources.tables import axes, points
 
 SKYBAND_K = 5
 TOP_K = 10
+PICKS = 5
 
 
 def skyline_2d(spark: SparkSession, base: str) -> DataFrame:
@@ -49,3 +50,13 @@ def k_skyband_3d(spark: SparkSession, base: str, k: int = SKYBAND_K) -> DataFram
     """Per 3D set, the rows dominated by fewer than ``k`` rows of the set, with their count."""
     rows = points(spark, base, 3).select("set_id", "index", "x", "y", "z")
     return k_skyband(rows, axes(3), k, ["set_id"])
+
+
+def representative_points(spark: SparkSession, base: str, k: int = PICKS) -> DataFrame:
+    """Every set summed up by at most ``k`` of its points, each matching or beating the most rows that are left."""
+    parts = []
+    for dims in (2, 3):
+        chosen = representatives(points(spark, base, dims), axes(dims), k, ["set_id"])
+        z = F.col("z") if dims == 3 else F.lit(None).cast("long")
+        parts.append(chosen.select(F.lit(dims).alias("dims"), "set_id", "pick", "x", "y", z.alias("z"), "new_rows", "covered_share"))
+    return parts[0].unionByName(parts[1])
