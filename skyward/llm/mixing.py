@@ -124,6 +124,7 @@ def mix(
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """Every row of ``docs`` with all its columns and ``_mix``: ``topic``, ``n_tokens``, ``probability``, ``kept``.
+    A column that is called ``_mix`` already is replaced; any other name is left alone.
 
     ``targets`` gives token shares by dimension (``source``, ``lang``, ``topic``) and value; a dimension without
     them gets ``damped_targets`` of all its values. About ``keep`` of all tokens stay. Null values of a dimension
@@ -133,8 +134,10 @@ def mix(
     sized = docs.select(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), seen.alias("t"))
     tokens = sized.groupBy("source", "lang", F.col("t.topic").cast("string").alias("topic")).agg(F.sum("t.n_tokens").alias("n_tokens"))
     cells = keep_probabilities(materialize(tokens, "mixture-tokens"), targets, power, keep)
-    rows = docs.withColumn("_t", seen).withColumn("_u", draw(F.col(id_col), F.col(text_col)))
-    cell = cell_of([F.coalesce(F.col("source").cast("string"), F.lit("")), F.coalesce(F.col("lang").cast("string"), F.lit("")), F.col("_t.topic").cast("string")])
-    joined = rows.withColumn("_cell", cell).join(cells, F.col("_cell") == cells["cell"], "left").withColumn("_p", F.coalesce("probability", F.lit(1.0)))
-    kept = F.struct(F.col("_t.topic").alias("topic"), F.col("_t.n_tokens").alias("n_tokens"), F.col("_p").alias("probability"), (F.col("_u") < F.col("_p")).alias("kept"))
-    return joined.select(*[joined[c] for c in docs.columns], kept.alias("_mix"))
+    # The row travels as one struct, so no column of it can clash with those added here.
+    kept_columns = [F.col(f"`{c}`") for c in docs.columns if c != "_mix"]
+    named = [F.coalesce(F.col(d).cast("string"), F.lit("")) for d in DIMENSIONS[:2]]
+    rows = docs.select(F.struct(*kept_columns).alias("row"), *[c.alias(d) for c, d in zip(named, DIMENSIONS)], seen.alias("seen"), draw(F.col(id_col), F.col(text_col)).alias("draw"))
+    joined = rows.withColumn("cell", cell_of([F.col("source"), F.col("lang"), F.col("seen.topic").cast("string")])).join(cells, "cell", "left")
+    chance = F.coalesce("probability", F.lit(1.0))
+    return joined.select("row.*", F.struct("seen.topic", "seen.n_tokens", chance.alias("probability"), (F.col("draw") < chance).alias("kept")).alias("_mix"))

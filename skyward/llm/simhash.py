@@ -205,18 +205,33 @@ def near_duplicates(
     without an id belongs to its group but never names it, so a group of such rows has a null
     ``component_id``. Texts that are null or without words have fingerprint 0 and form one group. Other
     columns are ignored. An empty table gives no rows."""
-    prints = materialize(docs.select(F.col(id_col), fingerprint(F.col(text_col), shingle).alias("fp")), "fingerprints")
+    return _grouped(docs, id_col, text_col, shingle, max_bits).select(F.col("id").alias(id_col), "fp", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """``(id, text_hash, fp, root, component_id)`` per row of ``docs``; rows of one group share ``root``, a fingerprint."""
+    text = F.col(text_col)
+    prints = materialize(docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), fingerprint(text, shingle).alias("fp")), "fingerprints")
     roots = components(fingerprint_links(prints, max_bits))
-    per_print = prints.groupBy("fp").agg(F.min(id_col).alias("least"))
+    per_print = prints.groupBy("fp").agg(F.min("id").alias("least"))
     rooted = per_print.join(roots, per_print["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(rooted.join(groups, "root").select("fp", "component_id"), "fp").select(id_col, "fp", "component_id")
+    return prints.join(rooted.join(groups, "root").select("fp", "root", "component_id"), "fp")
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with all its columns, without the documents whose group has one with a smaller id.
-
-    Rows without an id are kept, as are all rows that repeat the kept id."""
-    groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    gone = groups.where(F.col(id_col) > F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """One row of each group of near-duplicates, with all its columns: that with the smallest id.
+
+    Rows without an id come after all others. Of rows that repeat the kept id and text, one stays. Texts that are
+    null or without words are near-duplicates of each other, so one of them stays. An empty table gives no rows."""
+    rows = materialize(_grouped(docs, id_col, text_col, shingle, max_bits).select("root", F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash").alias("row")), "duplicate-rows")
+    first = rows.groupBy("root").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = rows.join(first, "root")
+    gone = members.where("row != first").select(F.col("row.id").alias("_gone"), F.col("row.text_hash").alias("_hash")).distinct()
+    same = lambda listed: docs[id_col].eqNullSafe(listed["_gone"]) & (F.xxhash64(docs[text_col]) == listed["_hash"])
+    kept = docs.join(gone, same(gone), "left_anti")
+    repeated = members.where("row = first").groupBy("row").count().where("count > 1").select(F.col("row.id").alias("_gone"), F.col("row.text_hash").alias("_hash"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, same(repeated), "left_anti").unionByName(once)
