@@ -28,6 +28,8 @@ DISCOUNT = 0.75
 PART = 0.01
 #: Words that are sent to every executor, about 16 MB: those with most neighbours. All others are joined.
 HELD = 1_000_000
+#: Parts of the labelled texts; each is judged by counts of the others when probabilities are fitted.
+FOLDS = 4
 #: Most labelled texts on which log-likelihood differences are turned into probabilities.
 FIT_ROWS = 20_000
 #: Text whose words and neighbours are made distinct at once.
@@ -35,9 +37,9 @@ PAIR_BYTES = 1 << 21
 
 
 def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words with their neighbours in each run of texts, by class."""
+    """The distinct words with their neighbours in each run of texts, by the bit in the last column of ``batches``."""
     for batch in batches:
-        labels = batch.column(1).to_numpy()
+        bits = batch.column(1).to_numpy()
         done = 0
         for texts in pieces(batch.column(0), PAIR_BYTES, pc.utf8_lower):
             words = words_of(texts, LETTERS_DIGITS)
@@ -46,19 +48,25 @@ def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before[words.first[:-1][words.counts > 0]] = 0
             after = np.concatenate([word[1:], np.zeros(1, np.uint64)])[: len(word)]
             after[words.first[1:][words.counts > 0] - 1] = 0
-            beside = mixed(before * np.uint64(5) + after)
-            toxic = np.repeat(labels[done : done + texts.size], words.counts)
+            beside = mixed(before * np.uint64(5) + after) >> np.uint64(24)  # 40 bits tell a word's neighbours apart and take less room
+            bit = np.repeat(bits[done : done + texts.size], words.counts)
             done += texts.size
-            for label in (0, 1):
-                mine = np.flatnonzero(toxic == label)
+            for one in np.unique(bit):
+                mine = np.flatnonzero(bit == one)
                 at = mine[np.unique(mixed(word[mine] * np.uint64(3) + beside[mine]), return_index=True)[1]]
-                yield pa.RecordBatch.from_arrays([pa.array(word[at].view(np.int64)), pa.array(beside[at].view(np.int64)), pa.array(np.full(len(at), label == 1))], ["word", "beside", "toxic"])
+                yield pa.RecordBatch.from_arrays([pa.array(word[at].view(np.int64)), pa.array(beside[at].view(np.int64)), pa.array(bit[at])], ["word", "beside", "seen"])
 
 
 def _count(known: DataFrame) -> DataFrame:
-    """Per word, how many different neighbours it has in toxic and in ordinary texts."""
-    pairs = known.select("text", "_label").mapInArrow(_pairs, "word long, beside long, toxic boolean").distinct()
-    return pairs.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("plain"))
+    """Per word, ``toxic`` and ``plain``: how many different neighbours it has in toxic and in ordinary texts, first over all
+    texts and then without those of each fold."""
+    bit = F.pow(F.lit(2), F.col("_fold") + FOLDS * F.col("_label")).cast("int")
+    pairs = known.select("text", bit.alias("bit")).mapInArrow(_pairs, "word long, beside long, seen int")
+    pairs = pairs.groupBy("word", "beside").agg(F.bit_or("seen").alias("seen"))
+    every = (1 << FOLDS) - 1
+    masks = [every, *[every - (1 << fold) for fold in range(FOLDS)]]
+    number = lambda shift: F.array(*[F.count_if(F.col("seen").bitwiseAND(mask << shift) != 0) for mask in masks])
+    return pairs.groupBy("word").agg(number(FOLDS).alias("toxic"), number(0).alias("plain"))
 
 
 def _columns(rows: DataFrame) -> list[np.ndarray]:
@@ -149,13 +157,19 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
 def _scored(rows: DataFrame, docs: DataFrame, labels: DataFrame, learn: Column, id_col: str, text_col: str, held: int, fit_rows: int = FIT_ROWS) -> DataFrame:
     """``rows`` with ``score``, the probability that ``text`` is toxic, in its place; learned from ``docs``."""
     known = with_labels(docs.where(learn).select(F.col(id_col), F.col(text_col).alias("text")), labels, "toxic", id_col)
-    kept_back = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(4)) == 0
-    counts = materialize(_count(known.where(~kept_back)), "toxicity-counts")
-    table, others = _evidence(counts, held)
-    evidence = docs.sparkSession.sparkContext.broadcast(table)
-    seen = _compared(known.where(kept_back).select(F.xxhash64(id_col).alias("_order"), "_label", "text"), evidence, others)
-    label, *x = _columns(seen.orderBy("_order").limit(fit_rows).select("_label", "whole", "most", "part"))
+    known = known.withColumn("_fold", F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(FOLDS)).cast("int"))
+    counts = materialize(_count(known), "toxicity-counts")
+    context = docs.sparkSession.sparkContext
+    without = lambda fold: counts.select("word", F.col("toxic")[fold].alias("toxic"), F.col("plain")[fold].alias("plain")).where("toxic + plain > 0")
+    judged = []
+    for fold in range(FOLDS):
+        table, others = _evidence(without(fold + 1), held)
+        seen = _compared(known.where(F.col("_fold") == fold).select(F.xxhash64(id_col).alias("_order"), "_label", "text"), context.broadcast(table), others)
+        judged.append(_columns(seen.orderBy("_order").limit(fit_rows // FOLDS).select("_label", "whole", "most", "part")))
+    label, *x = [np.concatenate(parts) for parts in zip(*judged)]
     w = [float(v) for v in _logistic(np.column_stack(x), label)]
+    table, others = _evidence(without(0), held)
+    evidence = context.broadcast(table)
     names = [c for c in rows.columns if c != "text"]
     sum_of = w[0] + w[1] * F.col("whole") + w[2] * F.col("most") + w[3] * F.col("part")
     return _compared(rows, evidence, others).select(*names, (1 / (1 + F.exp(-sum_of))).alias("score"))
@@ -164,9 +178,9 @@ def _scored(rows: DataFrame, docs: DataFrame, labels: DataFrame, learn: Column,
 def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", held: int = HELD) -> DataFrame:
     """``(<id_col>, score)`` per row of ``docs``: the probability that its text is toxic. Other columns are left out.
 
-    Only labelled rows for which ``learn``, a condition on the id, holds are learned from: every one of them
-    is counted but for a quarter (by the id's hash) that is kept to fit the probabilities, at most ``FIT_ROWS``
-    of it. Null and empty texts show no difference between the models and get that score. Without toxic
+    Only labelled rows for which ``learn``, a condition on the id, holds are learned from: every one of them is
+    counted. Probabilities are fitted on at most ``FIT_ROWS`` of them, each judged by counts that leave out its own
+    fold (by the id's hash). Null and empty texts show no difference between the models and get that score. Without toxic
     labels all scores are low. ``held`` words are looked up in memory and all others joined; the scores are the
     same for any number."""
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
