@@ -30,7 +30,7 @@ from skyward.sources.tables import read_table
 END_OF_TEXT = 2
 URL_RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 #: Words in host names that mark pages nobody wants to train on; they label the URLs that teach the trees.
-UNWANTED_HOST_WORDS = ["ads", "casino", "pills", "porn", "spam"]
+UNWANTED_HOST_WORDS = ["ads", "adult", "bet", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx"]
 
 
 def tokenizer_definition(folder: str | None = None) -> str:
