@@ -15,8 +15,8 @@ same group that dominate it. An inequality join would run as a nested loop, so t
 5. ``pareto = weak - weight of data equal to q``; the counts are joined back to the query rows.
 
 Expansion grows with the number of distinct values, about ``bits/2`` rows per point in 2D and
-``bits^2/4`` in 3D, never with pairs. The running sum splits large cells into key ranges, so a group
-holding a third of the table still spreads over many tasks.
+``bits^2/4`` in 3D, never with pairs. That suits small tables only: above ``SMALL_POINTS`` distinct points
+steps 2 to 4 are left to ``blocks``, which sorts the points along each axis and shuffles each a fixed number of times.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyward.functions.predicates import MODES, complete_rows
+from skyward.operators.blocks import BLOCK_ROWS, combine_later
 from skyward.operators.cells import bit_width, dyadic_cells
 from skyward.plans.windows import ROWS_PER_TASK, dense_rank_within, running_sum
 from skyward.session import materialize
@@ -53,6 +54,27 @@ def _weighted_points(df: DataFrame, group_by: Sequence[str], coords: Sequence[st
     return rows.groupBy(*keys).agg(F.sum("_rw").alias("_w"))
 
 
+#: Up to so many distinct points, expanding them into cells costs less than sorting them along every axis.
+SMALL_POINTS = 1 << 15
+
+
+def axis_orders(groups: Sequence[str], coords: Sequence[str], directions: Sequence[str], strict: bool = False) -> list[list[Column]]:
+    """One order of distinct points per axis, such that a point comes later in all of them exactly if it dominates.
+
+    Groups rise in one order and fall in the next, so no point comes later than one of another group in both. Points
+    equal on an axis are ordered by the other axes; ``strict`` reverses those, so that such points never dominate."""
+    coords, directions = list(coords), list(directions)
+    if len(coords) == 1:
+        coords, directions = coords * 2, directions * 2
+    ways = {c: way == "max" for c, way in zip(coords, directions)}
+    side = lambda c, rising: F.col(c).asc() if rising else F.col(c).desc()
+    orders = []
+    for i, axis in enumerate(coords):
+        ties = [side(c, way != strict) for c, way in ways.items() if c != axis]
+        orders.append([*[side(g, i % 2 == 0) for g in groups], side(axis, ways[axis]), *ties])
+    return orders
+
+
 # Margin over approximate distinct counts (relative error about 2%) when they serve as size bounds.
 _MARGIN = 1.25
 
@@ -134,6 +156,24 @@ def point_counts(
         d_points = materialize(_weighted_points(complete_rows(data, data_coords), data_group_by, data_coords, data_weight), "data-points")
         values = q_points.drop("_w", "_id").unionByName(d_points.drop("_w"))
 
+    n_points = values.count()
+    if n_points > min(rows_per_task, SMALL_POINTS):
+        keys, none = [*G, "_nulls", *C], F.lit(0).cast("long")
+        if one_table:
+            every = q_points.withColumn("_q", F.col("_w"))
+        else:
+            asked = q_points.select(*keys, none.alias("_w"), F.col("_w").alias("_q"))
+            every = asked.unionByName(d_points.withColumn("_q", none)).groupBy(*keys).agg(F.sum("_w").alias("_w"), F.sum("_q").alias("_q"))
+            every = materialize(every, "all-points")
+        orders = axis_orders([*G, "_nulls"], C, directions, mode == "strict")
+        found = combine_later(every.select(*keys, "_w", "_q"), orders, "_w", "_above", n_points, block_rows=min(BLOCK_ROWS, max(rows_per_task, 8)))
+        count = F.col("_above") + F.col("_w") if mode == "weak" else F.col("_above")
+        known = [F.when(F.col("_nulls").bitwiseAND(1 << i) == 0, F.col(f"_g{i}")) for i in range(len(group_by))]
+        return found.where("_q > 0").select(
+            *[value.alias(g) for g, value in zip(group_by, known)], *[F.col(c).alias(name) for c, name in zip(C, coords)],
+            F.col("_q").alias("weight"), count.alias("count"),
+        )
+
     stats = size_statistics(values, G, C)
     if stats["nulls"]:  # only then does the mark cost anything
         G.append("_nulls")

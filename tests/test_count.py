@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -145,3 +146,16 @@ def test_probe_counts_match_brute_force(spark, data_dir):
         p = probes[pid]
         want = brute_counts([(p["x"], p["y"])], "pareto", by_set.get(p["set_id"], []))[0]
         assert got == want
+
+
+def test_large_counts_move_each_row_a_fixed_number_of_times(spark):
+    """Above ``SMALL_POINTS`` points nothing is expanded: no step of the plan makes more rows than there are points."""
+    n = 40_000
+    df = spark.range(n).selectExpr("id", "id * 7919 % 40009 x", "id * 104729 % 40009 y", "id * 1299709 % 40009 z")
+    out = dominance_count(df, ["x", "y", "z"])
+    assert "Generate" not in out._jdf.queryExecution().toString()
+    rows = out.collect()
+    assert len(rows) == n
+    points = np.array([r[1:4] for r in rows])
+    for r in rows[::4000]:
+        assert r["greater_count"] == (points >= points[rows.index(r)]).all(axis=1).sum() - 1
