@@ -8,7 +8,7 @@ twice, and the checkpoint makes a restarted query resume after the last committe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,8 @@ from skyward.sources.point_files import parse_point_files
 from skyward.sources.tables import read_if_present
 
 DAILY_LATENESS_SECONDS = 6 * 3600
+#: Counts are stored in so many folders by a hash of their group: one folder per group would be far too many.
+BUCKETS = 32
 
 
 def _read_stream(spark: SparkSession, source: str, schema, file_glob: str | None):
@@ -44,26 +46,29 @@ def _stored(spark: SparkSession, folder: str, before: int | None = None) -> Data
     return df
 
 
-def _overwrite_groups(df: DataFrame, folder: str, group_by: list[str]) -> None:
-    """Replaces the stored partitions of the groups present in ``df`` and keeps all others."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*group_by)
-        .parquet(folder)
-    )
+def _touched_rows(spark: SparkSession, state: str, batch_id: int, group_by: list[str]) -> DataFrame:
+    """All rows stored so far in the buckets that hold a group of batch ``batch_id``."""
+    rows = _stored(spark, f"{state}/points").filter(F.col("batch") <= batch_id).withColumn("_bucket", _bucket(group_by))
+    touched = rows.filter(F.col("batch") == batch_id).select("_bucket").distinct()
+    return rows.join(touched, on="_bucket", how="left_semi").drop("batch", "_bucket")
+
+
+def _bucket(group_by: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*group_by), F.lit(BUCKETS)).cast("int")
+
+
+def _overwrite_buckets(df: DataFrame, folder: str, group_by: list[str]) -> None:
+    """Replaces the stored buckets of the groups present in ``df``, which has all rows of those buckets."""
+    rows = df.withColumn("bucket", _bucket(group_by))
+    # Four tasks a bucket, so that the files stay few and a large group is written by more than one task.
+    rows = rows.repartition(4 * BUCKETS, "bucket", F.pmod(F.xxhash64("index", "x", "y"), F.lit(4)))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(folder)
 
 
 def _recount(spark: SparkSession, state: str, batch_id: int, group_by: list[str]) -> None:
     """Recounts every group touched by batch ``batch_id`` over all rows stored so far."""
-    rows = _stored(spark, f"{state}/points")
-    if rows is None:
-        return
-    rows = rows.filter(F.col("batch") <= batch_id)
-    touched = rows.filter(F.col("batch") == batch_id).select(*group_by).distinct()
-    affected = rows.join(touched, on=group_by, how="left_semi").drop("batch")
-    counts = dominance_count(affected, ["x", "y"], group_by=group_by)
-    _overwrite_groups(counts, f"{state}/counts", group_by)
+    counts = dominance_count(_touched_rows(spark, state, batch_id, group_by), ["x", "y"], group_by=group_by)
+    _overwrite_buckets(counts, f"{state}/counts", group_by)
 
 
 def keep_counts_current(
@@ -186,16 +191,13 @@ def merge_counts_by_day(
             "set_id", "index", "x", "y", F.to_date("loaded_at").alias("loaded_on")
         )
         _write_batch(new, f"{state}/points", batch_id)
-        rows = _stored(spark, f"{state}/points").filter(F.col("batch") <= batch_id)
-        touched = rows.filter(F.col("batch") == batch_id).select("set_id").distinct()
-        affected = rows.join(touched, on="set_id", how="left_semi").drop("batch")
-        counts = dominance_count(affected, ["x", "y"], group_by=["set_id"])
+        counts = dominance_count(_touched_rows(spark, state, batch_id, ["set_id"]), ["x", "y"], group_by=["set_id"])
         latest = best_dominator(counts, ["x", "y"], F.col("loaded_on"), group_by=["set_id"], out="_latest")
         table = latest.select(
             "set_id", "index", "x", "y", "greater_count",
             F.greatest(F.col("loaded_on"), F.coalesce("_latest", "loaded_on")).alias("updated_on"),
         )
-        _overwrite_groups(table, f"{state}/counts", ["set_id"])
+        _overwrite_buckets(table, f"{state}/counts", ["set_id"])
 
     stream = _read_stream(spark, source, schema, file_glob)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{state}/checkpoint")

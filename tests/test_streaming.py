@@ -96,3 +96,18 @@ def test_daily_windows_drop_rows_behind_the_watermark(spark, scratch):
     assert got == {1: 2, 2: 1, 4: 0}
     late = spark.read.parquet(f"{state}/late").select("index").collect()
     assert [r["index"] for r in late] == [3]
+
+
+def test_daily_counts_take_few_folders(spark, scratch):
+    """Two hundred sets on two days each: the stored counts don't get one folder per set and day."""
+    from skyward.streaming.dominance import BUCKETS, current_daily_counts, keep_daily_counts
+
+    rows = spark.range(800).selectExpr(
+        "id % 200 set_id", "id index", "id x", "id y",
+        "timestamp_ntz'2026-03-01 12:00:00' + make_dt_interval(cast(id div 400 as int)) made_at",
+    )
+    rows.write.parquet(f"{scratch}/source/a")
+    keep_daily_counts(spark, f"{scratch}/source", f"{scratch}/state", rows.schema).awaitTermination()
+    counts = current_daily_counts(spark, f"{scratch}/state")
+    assert sorted(r.greater_count for r in counts.collect()) == [0] * 400 + [1] * 400
+    assert len([d for d in os.listdir(f"{scratch}/state/counts") if "=" in d]) <= BUCKETS
