@@ -114,7 +114,7 @@ def windowed_dominance_daily(spark: SparkSession, base: str) -> DataFrame:
 def dominance_share_2d(spark: SparkSession, base: str) -> DataFrame:
     """The share of the other rows of the set that dominate the point."""
     counts = dominance_count_2d(spark, base)
-    sizes = counts.groupBy("set_id").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = points(spark, base, 2).dropna(subset=["x", "y"]).groupBy("set_id").agg(F.count(F.lit(1)).alias("_n"))
     return counts.join(sizes, on="set_id", how="inner").select(
         "set_id", "index", "x", "y",
         F.when(F.col("_n") > 1, F.col("greater_count") / (F.col("_n") - 1)).cast("double").alias("share"),
