@@ -7,6 +7,8 @@ from its id, so the kept tokens meet the targets and a repeated run keeps the sa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,9 +19,9 @@ from skyward.llm.common import BROADCAST_ROWS
 from skyward.llm.words import NOT_BLANK, Texts, pieces, span_hashes, words_of
 from skyward.session import materialize
 
-#: Texts that the topics are fitted on, taken by their hash.
-FIT_ROWS = 4000
 _FEATURES = 256
+_WHOLE = (1 << 15) - 1  # a stored profile's 1
+_PROFILES_PER_TASK = 1 << 16
 DIMENSIONS = ["source", "lang", "topic"]
 
 
@@ -32,22 +34,68 @@ def _profiles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return words.counts, counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
 
 
-def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = 8, fit_rows: int = FIT_ROWS) -> np.ndarray:
-    """Centres of word profiles by k-means, from at most ``fit_rows`` different texts."""
-    texts = docs.select(F.xxhash64(text_col).alias("h"), F.col(text_col).alias("t")).where("t is not null")
-    chosen = F.broadcast(texts.select("h").distinct().orderBy("h").limit(fit_rows))
-    column = texts.join(chosen, "h").groupBy("h").agg(F.min("t").alias("t")).orderBy("h").toArrow().column("t")  # copies count once
-    x = np.concatenate([np.zeros((0, _FEATURES)), *[_profiles(part)[1] for part in pieces(column)]])
-    if len(x) == 0:
+def _stored_profiles(docs: DataFrame, text_col: str) -> DataFrame:
+    """The profiles of all different texts with words, one row each, as whole numbers whose sums don't depend on their order."""
+
+    @arrow_udf("binary")
+    def profile(column: pa.Array) -> pa.Array:
+        found = [np.rint(x * _WHOLE).astype(np.int16) for _, x in map(_profiles, pieces(column))]
+        return pa.array([row.tobytes() if row.any() else None for x in found for row in x], pa.binary())
+
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.xxhash64(text_col).alias("h"), profile(F.col(text_col)).alias("profile"))
+    stored = materialize(texts.dropDuplicates(["h"]).select("profile").where("profile is not null"), "topic-profiles")
+    return stored.coalesce(max(1, -(-stored.count() // _PROFILES_PER_TASK)))
+
+
+def _around(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per centre the number of profiles nearest to it, and their sums and sums of squares in every bin."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, len(centres), _FEATURES))  # whole numbers below 2^53, so exact
+        for batch in batches:
+            x = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int16).reshape(-1, _FEATURES).astype(float)
+            mine = ((x @ centres.T).argmax(axis=1) == np.arange(len(centres))[:, None]).astype(float)
+            sums += np.stack([np.repeat(mine.sum(axis=1)[:, None], _FEATURES, axis=1), mine @ x, mine @ x**2])
+        place = np.arange(len(centres) * _FEATURES)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (place, *sums.reshape(3, -1).astype(np.int64))], names=["place", "n", "total", "squares"])
+
+    parts = profiles.mapInArrow(add, "place long, n long, total long, squares long")
+    found = parts.groupBy("place").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")]).orderBy("place").toArrow()
+    n, total, squares = (found.column(c).to_numpy().astype(float).reshape(-1, _FEATURES) for c in ("n", "total", "squares"))
+    return n[:, 0], total, squares
+
+
+def _of_length_one(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+
+
+def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = 8, passes: int = 20) -> np.ndarray:
+    """Centres of word profiles by k-means over all different texts.
+
+    It starts from one centre and splits those whose texts differ most, along the word bin in which they do, until there
+    are ``topics``. Up to ``passes`` passes then settle the centres, and a few do after each earlier split."""
+    profiles = _stored_profiles(docs, text_col)
+    if profiles.isEmpty():
         return np.zeros((1, _FEATURES))
-    centres = x[:1]
-    while len(centres) < min(topics, len(x)):  # each further centre is the text least like those before
-        centres = np.concatenate([centres, x[(x @ centres.T).max(axis=1).argmin()][None]])
-    for _ in range(20):
-        nearest = (x @ centres.T).argmax(axis=1)
-        centres = np.stack([x[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    return centres
+    centres = np.ones((1, _FEATURES))
+    while True:
+        for _ in range(passes if len(centres) >= topics else 3):
+            n, total, squares = _around(profiles, centres)
+            before, centres = centres, np.where(n[:, None] > 0, _of_length_one(total), centres)
+            if np.abs(centres - before).max() < 1e-3:
+                break
+        size = np.maximum(n, 1)[:, None]
+        spread = np.maximum(squares / size - (total / size) ** 2, 0)
+        differ = n * spread.sum(axis=1)
+        chosen = [k for k in np.argsort(-differ, kind="stable")[: topics - len(centres)] if differ[k] > 0]
+        if not chosen:
+            return centres
+        apart = np.zeros((len(chosen), _FEATURES))
+        widest = spread[chosen].argmax(axis=1)
+        apart[np.arange(len(chosen)), widest] = np.sqrt(spread[chosen, widest]) / _WHOLE
+        others = centres[chosen] - apart
+        centres[chosen] += apart
+        centres = _of_length_one(np.concatenate([centres, others]))
 
 
 def topic_and_size(text: Column, centres: np.ndarray) -> Column:
