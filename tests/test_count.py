@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from brute import counts as brute_counts
-from skyward.operators.count import dominance_count
+from skyward.operators.count import dominance_count, point_counts
 
 EDGE_CASES = {
     "ties": ([(0, 0), (0, 1), (1, 0), (1, 1), (1, 1), (2, -1)], [4, 2, 2, 0, 0, 0], [2, 0, 0, 0, 0, 0], [5, 3, 3, 2, 2, 1]),
@@ -159,3 +159,11 @@ def test_large_counts_move_each_row_a_fixed_number_of_times(spark):
     points = np.array([r[1:4] for r in rows])
     for r in rows[::4000]:
         assert r["greater_count"] == (points >= points[rows.index(r)]).all(axis=1).sum() - 1
+
+
+@pytest.mark.parametrize("rows_per_task", [4, 1 << 21])
+def test_weights_count_in_one_table(spark, rows_per_task):
+    rows = [(x, y, 1 + (x + 2 * y) % 3) for x in range(5) for y in range(5) if (x * y) % 4 != 3]
+    found = point_counts(spark.createDataFrame(rows, "x long, y long, n long"), ["x", "y"], data_weight="n", rows_per_task=rows_per_task)
+    want = [(x, y, n, sum(m for a, b, m in rows if a >= x and b >= y) - n) for x, y, n in rows]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
