@@ -2,7 +2,8 @@
 
 Equal sets are one set from the start. Two sets of similarity s share most of the tokens with the smallest
 hashes, so each set offers those as keys; a set that shares too few of its keys with others has no partner
-and leaves. What remains falls apart into small candidate groups, and only their sets are sent whole, once
+and leaves. The others are told apart by runs of neighbouring tokens, which sets hardly ever share by chance,
+however many texts there are. So they fall apart into small candidate groups, whose sets are sent whole, once
 each, to a task that searches the group with a tree of signatures (``signature_tree``).
 """
 
@@ -19,13 +20,15 @@ from pyspark.sql.functions import arrow_udf
 
 from skyward.llm.components import components
 from skyward.llm.signature_tree import SignatureTree
-from skyward.llm.words import NOT_BLANK, Texts, pieces, span_hashes, whole_windows, window_hashes, words_of
+from skyward.llm.words import NOT_BLANK, Texts, mixed, pieces, span_hashes, whole_windows, window_hashes, words_of
 from skyward.session import materialize
 
 #: Most tokens of a candidate group that one task holds; larger groups are cut into blocks.
 GROUP_TOKENS = 1 << 22
 #: Most sets whose digests are sent to every executor, at about 100 bytes each.
 BROADCAST_SETS = 1_000_000
+#: Most tokens in a run. Longer runs are rarer, but a difference between two sets breaks more of them.
+MOST_RUN = 5
 
 
 def distinct_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,21 +98,51 @@ def _sets(text: Column, width: int, keys_for: int | None = None) -> Column:
     return make(text)
 
 
-def _candidates(made: DataFrame) -> DataFrame:
-    """``(short, root)``: groups of sets outside which no set has a partner; sets without one are left out.
+def run_keys(tokens: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For sets of sorted tokens, hashes of runs of neighbours of which two similar sets share at least one, and the
+    bounds of each set's part. The first token follows on the last.
 
-    Sets go by the first 64 bits of their digests. Should two sets share them, both are candidates wherever
-    one is. Copies share all keys with each other, which keeps them here without making a group."""
+    A token that only one set has breaks every run that holds it there, one that only the other has breaks one run
+    less; ``size`` is such that no more than this share of the runs can break."""
+    size = max(k for k in range(1, MOST_RUN + 1) if k == 1 or k * (100 - percent) < 100)
+    n = np.diff(bounds)
+    kept = np.minimum(n, size * (100 - percent) * n // 100 + 1)
+    ends = np.concatenate([[0], np.cumsum(kept)])
+    first, length = np.repeat(bounds[:-1], kept), np.repeat(n, kept)
+    at = np.arange(ends[-1]) - np.repeat(ends[:-1], kept)
+    keys = np.zeros(len(at), np.uint64)
+    for k in range(size):
+        keys = mixed(keys + tokens[first + (at + k) % length])
+    return keys, ends
+
+
+def _run_keys(tokens: Column, percent: int) -> Column:
+    @arrow_udf("array<long>")
+    def make(column: pa.Array) -> pa.Array:
+        bounds = column.offsets.to_numpy().astype(np.int64)
+        keys, ends = run_keys(column.flatten().to_numpy().view(np.uint64), bounds - bounds[0], percent)
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys.view(np.int64)))
+
+    return make(tokens)
+
+
+def _with_partners(made: DataFrame) -> DataFrame:
+    """``(short)``: the sets that share enough keys with others to have a partner.
+
+    Sets go by the first 64 bits of their digests. Should two sets share them, both stay wherever one does."""
     keyed = made.select("short", F.explode("tokens").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    mine = keyed.join(shared, "key").groupBy("short").agg(F.array_sort(F.collect_set(F.struct("texts", "key"))).alias("keys"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1").select("key")
+    mine = keyed.join(shared, "key").groupBy("short").agg(F.size(F.collect_set("key")).alias("keys"))
     needed = made.groupBy("short").agg(F.min("needed").alias("needed"))
-    # Of two lists that share so many keys, the rarest ones up to this place share one.
-    rarest = F.slice("keys", 1, (F.size("keys") - F.col("needed") + 1).cast("int"))
-    enough = mine.join(needed, "short").where(F.size("keys") >= F.col("needed"))
-    meeting = materialize(enough.select("short", F.explode(rarest.getField("key")).alias("key")), "shingle-meetings")
-    first = meeting.groupBy("key").agg(F.min("short").alias("first"))
-    return components(meeting.join(first, "key").select(F.col("short").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "short")
+    return mine.join(needed, "short").where("keys >= needed").select("short")
+
+
+def _groups(whole: DataFrame, percent: int) -> DataFrame:
+    """``(set, root)``: groups of the sets of ``whole(set, tokens)`` outside which no set has a partner; sets without
+    one are left out."""
+    runs = whole.select("set", F.explode(_run_keys(F.col("tokens"), percent)).alias("key"))
+    first = runs.groupBy("key").agg(F.min("set").alias("a"), F.max("set").alias("last")).where("a < last").select("key", "a")
+    return components(runs.join(first, "key").select("a", F.col("set").alias("b"))).withColumnRenamed("node", "set")
 
 
 def _search(percent: int):
@@ -140,16 +173,18 @@ def _search(percent: int):
 
 
 def _links(texts: DataFrame, members: DataFrame, width: int, percent: int, most: int) -> DataFrame:
-    """Links between the sets of ``members(digest, set, n, root)``, each group searched on its own."""
-    sizes = members.groupBy("root").agg(F.sum("n").alias("tokens"))
+    """Links between the sets of ``members(digest, set)``, each candidate group searched on its own."""
+    if members.count() <= BROADCAST_SETS:
+        members = F.broadcast(members)
+    whole = texts.select(_sets(F.col("text"), width).alias("s")).select("s.n", "s.digest", "s.tokens").join(members, "digest")
+    whole = materialize(whole.dropDuplicates(["set"]).select("set", "n", "tokens"), "shingle-candidates")
+    placed = materialize(whole.select("set", "n").join(_groups(whole, percent), "set"), "shingle-groups")
+    sizes = placed.groupBy("root").agg(F.sum("n").alias("tokens"))
     blocks = F.when(F.col("tokens") <= most, 1).otherwise(F.ceil(2 * F.col("tokens") / most)).cast("int")
-    placed = members.join(sizes.select("root", blocks.alias("blocks")), "root").select(
-        "digest", "set", "root", "blocks", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("i")
+    placed = placed.join(sizes.select("root", blocks.alias("blocks")), "root").select(
+        "set", "root", "blocks", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int").alias("i")
     )
-    if placed.count() <= BROADCAST_SETS:
-        placed = F.broadcast(placed)
-    whole = texts.select(_sets(F.col("text"), width).alias("s")).select("s.digest", "s.tokens").join(placed, "digest").dropDuplicates(["set"])
-    pairs = whole.select("root", "set", "tokens", "i", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
+    pairs = whole.join(placed, "set").select("root", "set", "tokens", "i", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"))
     keyed = pairs.select(F.xxhash64("root", F.least("i", "j"), F.greatest("i", "j")).alias("key"), "set", "tokens")
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_search(percent), "a long, b long")
 
@@ -172,7 +207,7 @@ def similar_documents(
     made = materialize(made.withColumn("row", F.monotonically_increasing_id()), "shingle-keys")
     classes = made.where("n > 0").groupBy("digest").agg(F.min("row").alias("set"), F.min("id").alias("least"), F.max("n").alias("n"), F.min("short").alias("short"))
     classes = materialize(classes, "shingle-sets")
-    members = classes.join(_candidates(made.where("n > 0")), "short").select("digest", "set", "n", "root")
+    members = materialize(classes.join(_with_partners(made.where("n > 0")), "short").select("digest", "set"), "shingle-members")
     links = materialize(_links(texts, members, width, percent, group_tokens), "shingle-links")
     rooted = classes.join(components(links).withColumnRenamed("node", "set"), "set", "left").select("digest", "least", F.coalesce("root", "set").alias("root"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("digest", "component_id")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from skyward.llm import jobs
 from skyward.llm.alignment import Aligner, aligned_documents, common_groups
 from skyward.llm.merkle import digest, folded, leaf_digest, proof_text, with_proofs
-from skyward.llm.shingle_join import similar_documents
+from skyward.llm.shingle_join import run_keys, similar_documents
 from skyward.llm.signature_tree import SignatureTree
 
 
@@ -63,6 +63,32 @@ def test_similar_documents_keep_repeated_rows_and_rows_without_id(texts):
     assert similar_documents(texts([])).count() == 0
 
 
+def _run_keys_of(sets, percent):
+    keys, ends = run_keys(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), percent)
+    return [set(keys[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+
+
+@pytest.mark.parametrize("percent", [50, 67, 80, 85, 100])
+def test_similar_sets_share_a_run(percent):
+    draw, similar = np.random.default_rng(5), 0
+    for _ in range(3000):
+        every = np.unique(draw.integers(0, 1 << 60, draw.integers(1, 60), dtype=np.uint64))
+        owner = draw.choice(3, len(every), p=[0.04, 0.9, 0.06] if percent > 67 else [0.2, 0.6, 0.2])
+        a, b = every[owner < 2], every[owner > 0]
+        if 100 * np.count_nonzero(owner == 1) >= percent * len(every):
+            similar += 1
+            assert set.intersection(*_run_keys_of([a, b], percent))
+    assert similar > 50
+
+
+def test_sets_with_common_tokens_by_chance_share_no_run():
+    """Many short sets over few tokens: nearly every one shares tokens with others, none is similar to another."""
+    draw = np.random.default_rng(6)
+    sets = [np.sort(draw.choice(2000, 20, replace=False)).astype(np.uint64) for _ in range(2000)]
+    keys = _run_keys_of(sets, 85)
+    assert sum(map(len, keys)) == len(set.union(*keys))
+
+
 def test_signature_tree_connects_what_all_pairs_connect():
     draw = np.random.default_rng(8)
     base = [draw.integers(0, 1 << 60, n, dtype=np.uint64) for n in (40, 200, 900, 950)]
