@@ -174,7 +174,7 @@ def probe_dominance_as_of(spark: SparkSession, base: str) -> DataFrame:
 
     ``d >= q`` on x and y with ``d.loaded_at <= asked_at`` is a 3D weak count with a "min" time
     axis; the data rows equal to the probe on (x, y) and loaded by then are taken off with a 1D
-    count per point.
+    count per point, for which only data rows at the place of a probe are needed.
     """
     known = set_dims(spark, base).filter(F.col("dims") == 2).select("set_id")
     probes = distinct_probes(spark, base).join(known, on="set_id", how="left_semi")
@@ -184,8 +184,9 @@ def probe_dominance_as_of(spark: SparkSession, base: str) -> DataFrame:
         probes, ["x", "y", "asked_at"], data, data_coords=["x", "y", "loaded_at"], group_by=["set_id"],
         mode="weak", directions=["max", "max", "min"], out="_weak",
     )
+    place = ["set_id", "x", "y"]
     equal = dominance_count(
-        probes, ["asked_at"], data, data_coords=["loaded_at"], group_by=["set_id", "x", "y"],
+        probes, ["asked_at"], data.join(probes.select(*place), place, "left_semi"), data_coords=["loaded_at"], group_by=place,
         mode="weak", directions=["min"], out="_equal",
     )
     return weak.join(equal.select("probe_id", "_equal"), on="probe_id", how="inner").select(
