@@ -106,7 +106,7 @@ def set_report(spark: SparkSession, base: str, dims: int, target: str | None = N
     cols = axes(dims)
     rows = complete_rows(points(spark, base, dims), ["index", *cols]).select("set_id", "index", *cols)
     counts = dominance_count(rows, cols, group_by=["set_id"])
-    report = materialize(format_report(counts, ["set_id"], "index", cols), f"set-report-lines-{dims}d")
+    report = materialize(format_report(counts, ["set_id"], "index", cols, rows=rows), f"set-report-lines-{dims}d")
     write_report(report, target or scratch_path(spark, f"set-report-{dims}d"), ["set_id"])
     return report.select("set_id", "line")
 

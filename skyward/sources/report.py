@@ -27,12 +27,13 @@ def point_line(id_col: str, coords: Sequence[str], count_col: str) -> Column:
 
 
 def format_report(counts: DataFrame, group_by: Sequence[str], id_col: str, coords: Sequence[str],
-                  count_col: str = "greater_count", groups: DataFrame | None = None) -> DataFrame:
+                  count_col: str = "greater_count", groups: DataFrame | None = None, rows: DataFrame | None = None) -> DataFrame:
     """Report lines ``(group..., is_total, line)``: one total line per group and one line per row.
 
-    Rows of ``groups`` without counted rows get the total 0."""
+    Rows of ``groups`` without counted rows get the total 0. ``rows`` are the counted rows, if the totals
+    shall come from them: otherwise ``counts`` is read twice and should be a stored table."""
     group_by = list(group_by)
-    sizes = counts.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = (counts if rows is None else rows).groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n"))
     if groups is not None:
         sizes = groups.select(*group_by).distinct().join(sizes, group_by, "left").fillna(0, ["_n"])
     totals = sizes.select(
@@ -51,10 +52,14 @@ def write_report(report: DataFrame, path: str, group_by: Sequence[str]) -> None:
 
 def write_first_then_rest(lines: DataFrame, first_flag: str, path: str, group_by: Sequence[str]) -> None:
     """Text lines, one folder per group: rows flagged ``first_flag`` are written first (refusing an
-    existing ``path``), the others are appended after them."""
+    existing ``path``), the others are appended after them.
+
+    Every task writes a stretch of neighbouring groups, so there are about as many files as groups and tasks
+    together, not one for every group in every task."""
     cols = [*group_by, "line"]
     lines.filter(F.col(first_flag)).select(*cols).write.mode("errorifexists").partitionBy(*group_by).text(path)
-    lines.filter(~F.col(first_flag)).select(*cols).write.mode("append").partitionBy(*group_by).text(path)
+    rest = lines.filter(~F.col(first_flag)).select(*cols)
+    rest.repartitionByRange(*group_by, F.xxhash64("line")).write.mode("append").partitionBy(*group_by).text(path)
 
 
 def point_file_lines(rows: DataFrame, group_by: Sequence[str], coords: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from skyward.jobs.files import dominance_job_2d, dominance_job_3d, report_csv, w
 from skyward.operators.approx import approx_quantiles
 from skyward.plans.windows import running_sum
 from skyward.sources.csv_points import read_points
+from skyward.sources.report import format_report, write_report
 from skyward.sources.tables import points
 
 
@@ -95,3 +96,12 @@ def test_quantiles_of_neighbouring_large_integers(spark):
 def test_running_sum_with_over_512_pieces(spark):
     rows = running_sum(spark.range(1200).withColumn("w", F.lit(2)), ["id"], "w", rows_per_task=2, unique_keys=True).collect()
     assert all(r.running == 2 * r.id for r in rows) and len(rows) == 1200
+
+
+def test_a_report_has_few_files_a_group(spark, scratch):
+    counts = spark.range(2000).selectExpr("id % 50 set_id", "id index", "id x", "id y", "id greater_count").repartition(8)
+    report = format_report(counts, ["set_id"], "index", ["x", "y"], rows=counts)
+    write_report(report, scratch, ["set_id"])
+    written = spark.read.text(scratch)
+    assert written.count() == 2050
+    assert written.select(F.input_file_name()).distinct().count() <= 50 + 50 + 8
