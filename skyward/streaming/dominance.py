@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyward.functions.predicates import complete_rows
 from skyward.operators.count import dominance_count
 from skyward.operators.best_dominator import best_dominator
+from skyward.session import materialize
 from skyward.sources.point_files import parse_point_files
 from skyward.sources.tables import read_if_present
 
@@ -192,6 +193,7 @@ def merge_counts_by_day(
         )
         _write_batch(new, f"{state}/points", batch_id)
         counts = dominance_count(_touched_rows(spark, state, batch_id, ["set_id"]), ["x", "y"], group_by=["set_id"])
+        counts = materialize(counts, "recounted")
         latest = best_dominator(counts, ["x", "y"], F.col("loaded_on"), group_by=["set_id"], out="_latest")
         table = latest.select(
             "set_id", "index", "x", "y", "greater_count",
