@@ -31,6 +31,7 @@ def top_counts(counts: DataFrame, count_col: str, k: int, group_by: Sequence[str
     The number of rows with a larger count is a running sum in descending count order, split into
     key ranges, so a group as large as the table still spreads over many tasks.
     """
+    counts = materialize(counts, "counts")  # the running sum reads its input up to three times
     ranked = running_sum(
         counts.withColumn("_neg", -F.col(count_col)), ["_neg"], None, group_by, out="_above"
     )

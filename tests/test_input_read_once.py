@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyward.operators.best_dominator import best_dominator
+from skyward.operators.skyline import top_counts
 
 ROWS = 200
 
@@ -22,6 +23,12 @@ def watched(spark):
     return rows.mapInArrow(watch, rows.schema), worked_out
 
 
+def test_top_counts(watched):
+    rows, worked_out = watched
+    assert top_counts(rows, "v", 2, ["g"]).count() == 6
+    assert worked_out.value == ROWS
+
+
 def test_best_dominator_within_one_table(watched):
     rows, worked_out = watched
     assert best_dominator(rows, ["x", "y"], F.col("v"), group_by=["g"], rows_per_task=0).count() == ROWS
