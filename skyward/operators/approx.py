@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skyward.functions.predicates import complete_rows
 from skyward.operators.count import dominance_count
 from skyward.plans.windows import running_sum
+from skyward.session import materialize
 
 DEFAULT_EPS = 0.01
 
@@ -50,22 +51,21 @@ def approx_dominance_count(
     K = math.ceil(len(coords) / eps)
     q_rows = complete_rows(queries, coords)
     d_rows = q_rows if data is None else complete_rows(data, coords)
-    d_points = d_rows.groupBy(*G, *coords).agg(F.count(F.lit(1)).alias("_dw"))
-    q_points = q_rows.select(*G, *coords).distinct()
-    values = d_points.unionByName(q_points.withColumn("_dw", F.lit(0).cast("long")))
-    q_b, d_b = q_points, d_points
+    # Every distinct point once, with the numbers of its data rows and of its query rows.
+    one = F.lit(1).cast("long")
+    rows = d_rows.select(*G, *coords, one.alias("_dw"), F.lit(int(data is None)).alias("_asked"))
+    if data is not None:
+        rows = rows.unionByName(q_rows.select(*G, *coords, (one - 1).alias("_dw"), F.lit(1).alias("_asked")))
+    points = materialize(rows.groupBy(*G, *coords).agg(F.sum("_dw").alias("_dw"), F.max("_asked").alias("_asked")), "approx-points")
+    placed = points
     for a in coords:
-        buckets = _bucketed(values.select(*G, a, "_dw"), G, a, K)
-        q_b = q_b.join(buckets, on=[*G, a], how="inner")
-        d_b = d_b.join(buckets, on=[*G, a], how="inner")
+        placed = placed.join(_bucketed(points.select(*G, a, "_dw"), G, a, K), on=[*G, a], how="inner")
+    placed = materialize(placed, "approx-buckets")
     qcols = [f"_q{a}" for a in coords]
     # Weak count on buckets: data points carry their row counts as weights.
-    data_b = d_b.select(*G, *qcols, "_dw")
-    weak = dominance_count(q_b, qcols, data_b, group_by=G, mode="weak", out="_weak", data_weight="_dw")
-    same = d_points.select(*G, *coords, F.col("_dw").alias("_eq"))
-    est = weak.join(same, on=[*G, *coords], how="left").select(
-        *G, *coords, (F.col("_weak") - F.coalesce("_eq", F.lit(0))).cast("long").alias("_est")
-    )
+    data_b = placed.where("_dw > 0").select(*G, *qcols, "_dw")
+    weak = dominance_count(placed.where("_asked = 1"), qcols, data_b, group_by=G, mode="weak", out="_weak", data_weight="_dw")
+    est = weak.select(*G, *coords, (F.col("_weak") - F.col("_dw")).cast("long").alias("_est"))
     cond = [F.col(g).eqNullSafe(F.col(f"__e{g}")) for g in G] + [F.col(c) == F.col(f"__e{c}") for c in coords]
     keyed = est.select(*[F.col(k).alias(f"__e{k}") for k in [*G, *coords]], "_est")
     return q_rows.join(keyed, on=cond, how="inner").select(*queries.columns, F.col("_est").alias(out))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyward.operators.approx import approx_dominance_count
 from skyward.operators.best_dominator import best_dominator
 from skyward.operators.skyline import top_counts
 
@@ -33,3 +34,10 @@ def test_best_dominator_within_one_table(watched):
     rows, worked_out = watched
     assert best_dominator(rows, ["x", "y"], F.col("v"), group_by=["g"], rows_per_task=0).count() == ROWS
     assert worked_out.value == 2 * ROWS  # for its points, and to answer every row
+
+
+def test_approximate_counts(watched):
+    rows, worked_out = watched
+    found = approx_dominance_count(rows, ["x", "y"], group_by=["g"])
+    assert len(found.collect()) == ROWS
+    assert worked_out.value == 2 * ROWS  # for its points, and to answer every row
