@@ -26,11 +26,12 @@ def axis_agreement(rows: DataFrame, a: str, b: str, group_by: list[str]) -> Data
     Concordant pairs are strict dominance counts, added up over distinct points by their weights; the discordant
     ones are what remains of all pairs without those that tie on an axis. Rows need both axes and a group."""
     counts = materialize(point_counts(rows, [a, b], group_by=group_by, mode="strict"), "axis-agreement")
-    tied = lambda *axis: counts.groupBy(*group_by, *axis).agg(F.sum("weight").alias("n")).groupBy(*group_by).agg(F.sum(_pairs(F.col("n"))).alias("_".join(["tied", *axis])))
+    tied = lambda axis: counts.groupBy(*group_by, axis).agg(F.sum("weight").alias("n")).groupBy(*group_by).agg(F.sum(_pairs(F.col("n"))).alias(f"tied_{axis}"))
     every = counts.groupBy(*group_by).agg(
-        _pairs(F.sum("weight")).alias("pairs"), F.sum(F.col("weight").cast("decimal(19,0)") * F.col("count")).alias("concordant")
+        _pairs(F.sum("weight")).alias("pairs"), F.sum(F.col("weight").cast("decimal(19,0)") * F.col("count")).alias("concordant"),
+        F.sum(_pairs(F.col("weight"))).alias(f"tied_{a}_{b}"),
     )
-    every = reduce(lambda x, y: x.join(y, group_by), [every, tied(a), tied(b), tied(a, b)])
+    every = reduce(lambda x, y: x.join(y, group_by), [every, tied(a), tied(b)])
     on_a, on_b = F.col("pairs") - F.col(f"tied_{a}"), F.col("pairs") - F.col(f"tied_{b}")
     every = every.withColumn("discordant", on_a + on_b - F.col("pairs") + F.col(f"tied_{a}_{b}") - F.col("concordant"))
     scale = F.sqrt(on_a.cast("double") * on_b.cast("double"))
